@@ -33,5 +33,5 @@ def strict_date(col: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
     ``NULL`` give ``NULL``; nothing raises, even with ANSI mode on.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit(pattern)))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, pattern))
 

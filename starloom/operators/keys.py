@@ -5,6 +5,11 @@ Here rows are range-partitioned and sorted on the ordering, each partition
 numbers its rows locally, and a prefix sum over the per-partition counts (one
 row per partition, so its size is bounded by the partition count, not by the
 data) turns local numbers into global ones.
+
+The locally numbered rows are checkpointed to the session's shared folder
+before they are counted and numbered: both steps then read one durable copy,
+so the keys stay consistent even when the input is not deterministic (for
+example positions assigned while reading files) and survive lost executors.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import arrival_struct
+from starloom.session import shared_dir
 
 _PART = "__sl_part"
 _POS = "__sl_pos"
@@ -46,12 +52,13 @@ def gapless_key(
     """
     order_cols = _as_columns(order_by)
     columns = df.columns
+    shared_dir(df.sparkSession)
     ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias(_PART),
         F.monotonically_increasing_id().alias(_POS),
-    )
+    ).checkpoint(eager=True)
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
     # One row per partition: the window below is bounded by the partition count.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

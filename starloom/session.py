@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,17 +28,23 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that need to materialise intermediate tables, or that write outputs
     whose location the caller did not choose, put them under this folder.  It
-    must be on storage every executor can reach, so it is never guessed: the
-    session has to name it.
+    must be on storage every executor can reach, so on a cluster it is never
+    guessed: the session has to name it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints "
-            "and work tables (for example with SparkContext.setCheckpointDir)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for checkpoints "
+                "and work tables (for example with SparkContext.setCheckpointDir)"
+            )
+        # A single-machine session has no cluster storage to name, so a
+        # private temporary folder serves, and is recorded for later calls.
+        path = tempfile.mkdtemp(prefix="starloom-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
