@@ -79,15 +79,18 @@ def patient_diagnosis_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_dimension_cardinality(
-    spark: SparkSession, root: str, relative_error: float = 0.01
+    spark: SparkSession, root: str, lg_config_k: int = 14
 ) -> DataFrame:
     """Estimated member count of each of the seven dimensions, without building them.
 
-    HyperLogLog++ sketches (``approx_count_distinct``) over the member
-    columns wrapped in a struct, so a ``NULL`` member is counted like any
-    other.  Dimensions sharing a source are estimated in one scan of it;
-    the sketches merge map-side, so nothing proportional to the data is
-    shuffled.  Standard error is ``relative_error``.
+    Each member combination is reduced to a 64-bit hash (``xxhash64``, in
+    generated code; ``NULL`` hashes to its own value in every position, so a
+    ``NULL`` member counts like any other), and the hashes feed a DataSketches
+    HLL sketch (``hll_sketch_agg``) of ``2**lg_config_k`` buckets: constant
+    work per row, relative error about ``1.04 / sqrt(2**lg_config_k)`` (0.8%
+    at the default).  Dimensions sharing a source are sketched in one scan of
+    it, and sketches merge map-side, so nothing proportional to the data is
+    shuffled.
     """
     tables = read_raw_tables(spark, root)
     by_source: dict[str, list] = {}
@@ -96,7 +99,7 @@ def approx_dimension_cardinality(
     parts = []
     for source, specs in by_source.items():
         aggs = [
-            F.approx_count_distinct(F.struct(*spec.members), relative_error).alias(spec.name)
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*spec.members), lg_config_k)).alias(spec.name)
             for spec in specs
         ]
         row = tables[source].agg(*aggs)

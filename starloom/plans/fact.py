@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import inner_join
 from starloom.plans.hospital import (
     FACT_COLUMNS,
+    FACT_JOIN_ORDER,
     FACT_SOURCES,
     PATIENT_CHAIN,
     PATIENT_KEY,
@@ -34,6 +35,15 @@ from starloom.plans.hospital import (
     TRIAL_KEY,
 )
 
+# Name of each patient-keyed input's per-patient row count.
+COUNT_COLUMNS = {
+    "medical_records": "n_records",
+    "patients": "n_patient_rows",
+    "imaging_results": "n_images",
+    "lab_results": "n_labs",
+    "trial_participants": "n_trial_matches",
+}
+
 # Join steps after the first input, as (right table, key).
 CHAIN_STEPS: tuple[tuple[str, str], ...] = (
     ("patients", PATIENT_KEY),
@@ -85,10 +95,14 @@ def fact_parts(
 
 
 def build_fact(tables: Mapping[str, DataFrame], null_safe: bool = True) -> DataFrame:
-    """The fact table: 14 label columns, one row per matching combination."""
+    """The fact table: 14 label columns, one row per matching combination.
+
+    The inputs join in :data:`FACT_JOIN_ORDER`, smallest per-patient count
+    first, so intermediate results never outgrow the fact.
+    """
     parts = fact_parts(tables, null_safe)
-    result = parts[PATIENT_CHAIN[0]]
-    for name in PATIENT_CHAIN[1:]:
+    result = parts[FACT_JOIN_ORDER[0]]
+    for name in FACT_JOIN_ORDER[1:]:
         result = inner_join(result, parts[name], PATIENT_KEY, null_safe=null_safe)
     return result.select(*FACT_COLUMNS)
 
@@ -102,13 +116,7 @@ def fanout_by_patient(tables: Mapping[str, DataFrame], null_safe: bool = True) -
     other inputs' ``NULL`` group.
     """
     parts = fact_parts(tables, null_safe)
-    names = {
-        "medical_records": "n_records",
-        "patients": "n_patient_rows",
-        "imaging_results": "n_images",
-        "lab_results": "n_labs",
-        "trial_participants": "n_trial_matches",
-    }
+    names = COUNT_COLUMNS
     counts = {
         t: parts[t].groupBy(PATIENT_KEY).agg(F.count(F.lit(1)).alias(n)) for t, n in names.items()
     }
@@ -133,7 +141,6 @@ def fanout_by_patient(tables: Mapping[str, DataFrame], null_safe: bool = True) -
 _HOT = "__sl_hot"
 _BUCKET = "__sl_bucket"
 _SHARES = "__sl_shares"
-_COUNT_COLUMNS = ("n_records", "n_patient_rows", "n_images", "n_labs", "n_trial_matches")
 # Enough doublings to split any long-range count down to one row per share.
 _MAX_DOUBLINGS = 64
 
@@ -197,7 +204,7 @@ def salted_fact(
     :func:`build_fact` runs unchanged.
     """
     fanout = fanout_by_patient(tables, null_safe).filter(F.col("fact_rows") > rows_per_task)
-    counts = [F.col(c) for c in _COUNT_COLUMNS]
+    counts = [F.col(COUNT_COLUMNS[t]) for t in FACT_JOIN_ORDER]
     heavy = fanout.select(
         F.col(PATIENT_KEY).alias(_HOT), _shares(counts, rows_per_task).alias(_SHARES)
     )
@@ -208,7 +215,7 @@ def salted_fact(
         heavy = F.broadcast(heavy)
     parts = fact_parts(tables, null_safe)
     cells = {}
-    for axis, name in enumerate(PATIENT_CHAIN):
+    for axis, name in enumerate(FACT_JOIN_ORDER):
         part = parts[name]
         tagged = part.join(
             heavy,
@@ -217,14 +224,14 @@ def salted_fact(
             else F.col(PATIENT_KEY) == F.col(_HOT),
             "left",
         )
-        shares = F.coalesce(F.col(_SHARES), F.array(*[F.lit(1).cast("long")] * len(PATIENT_CHAIN)))
+        shares = F.coalesce(F.col(_SHARES), F.array(*[F.lit(1).cast("long")] * len(FACT_JOIN_ORDER)))
         own = shares[axis]
         # Cells are numbered in mixed radix over the five axes, axis 0 lowest.
         stride = F.lit(1).cast("long")
         for j in range(axis):
             stride = stride * shares[j]
         total = stride
-        for j in range(axis, len(PATIENT_CHAIN)):
+        for j in range(axis, len(FACT_JOIN_ORDER)):
             total = total * shares[j]
         coordinate = F.pmod(F.xxhash64(*[F.col(c) for c in part.columns]), own)
         copies = F.sequence(F.lit(0).cast("long"), F.try_divide(total, own).cast("long") - 1)
@@ -235,8 +242,8 @@ def salted_fact(
             + F.pmod(k, stride),
         )
         cells[name] = tagged.select(*part.columns, F.explode(cell).alias(_BUCKET))
-    result = cells[PATIENT_CHAIN[0]]
-    for name in PATIENT_CHAIN[1:]:
+    result = cells[FACT_JOIN_ORDER[0]]
+    for name in FACT_JOIN_ORDER[1:]:
         right = cells[name].withColumnsRenamed({PATIENT_KEY: "__sl_pid", _BUCKET: "__sl_cell"})
         key_match = (
             F.col(PATIENT_KEY).eqNullSafe(F.col("__sl_pid"))

@@ -128,9 +128,18 @@ FACT_SOURCES: dict[str, tuple[str, ...]] = {
     "clinical_trials": ("trial_id", "trial_name"),
 }
 
-# Order in which the patient-keyed inputs join, left to right.
+# The patient-keyed inputs, in the order the original job joins them.
 PATIENT_CHAIN: tuple[str, ...] = (
     "medical_records", "patients", "imaging_results", "lab_results", "trial_participants",
 )
 
+# Order in which the fact joins them: fewest rows per patient and most
+# selective first (enrolments cover about half the patients, imaging about
+# three in five), largest last, so patients that drop out are dropped before
+# the large inputs multiply their rows.  Inner joins commute, so the result
+# is the same.
+FACT_JOIN_ORDER: tuple[str, ...] = (
+    "trial_participants", "patients", "imaging_results", "medical_records", "lab_results",
+)
+
 STAR_TABLES: tuple[str, ...] = tuple(d.name for d in DIMENSIONS) + ("fact_table",)
