@@ -11,13 +11,14 @@ A full rebuild overwrites the previous output and renumbers the keys.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.dimensions import build_dimensions
+from starloom.plans.dimensions import build_dimension, build_dimensions
 from starloom.plans.fact import salted_fact
-from starloom.plans.hospital import DIMENSION_BY_NAME, TABLE_COLUMNS, TABLES
+from starloom.plans.hospital import DIMENSION_BY_NAME, DIMENSIONS, TABLE_COLUMNS, TABLES
 from starloom.sinks.files import FORMATS
 from starloom.sinks.publish import Published, publish, row_counts
 from starloom.sources.csv import FILE_COLUMN, POSITION_COLUMN, ExtractLoad, read_extracts
@@ -60,15 +61,31 @@ def load_raw_from_extracts(spark: SparkSession, input_root: str) -> dict[str, Da
     }
 
 
+def star_builders(
+    tables: Mapping[str, DataFrame],
+    order_by: Sequence[str],
+    rows_per_task: int = 5_000_000,
+) -> dict[str, Callable[[], DataFrame]]:
+    """Functions building the seven dimensions and the fact, keyed by table name.
+
+    Building a keyed dimension runs Spark jobs (the keys are numbered in
+    parallel tasks), so tables are handed over as functions that a publisher
+    can call concurrently.
+    """
+    builders: dict[str, Callable[[], DataFrame]] = {
+        spec.name: partial(build_dimension, tables[spec.source], spec, order_by) for spec in DIMENSIONS
+    }
+    builders["fact_table"] = partial(salted_fact, tables, rows_per_task=rows_per_task)
+    return builders
+
+
 def build_star(
     tables: Mapping[str, DataFrame],
     order_by: Sequence[str],
     rows_per_task: int = 5_000_000,
 ) -> dict[str, DataFrame]:
-    """The seven dimensions and the fact, keyed by table name, as lazy plans."""
-    star = build_dimensions(tables, order_by)
-    star["fact_table"] = salted_fact(tables, rows_per_task=rows_per_task)
-    return star
+    """The seven dimensions and the fact, keyed by table name."""
+    return {name: build() for name, build in star_builders(tables, order_by, rows_per_task).items()}
 
 
 def publish_star(
@@ -85,7 +102,7 @@ def publish_star(
     original job published only ``patient_dimension``.
     """
     raw = load_raw_from_extracts(spark, input_root)
-    star = build_star(raw, CSV_ARRIVAL_ORDER)
+    star = star_builders(raw, CSV_ARRIVAL_ORDER)
     chosen = {name: star[name] for name in (tables or star.keys())}
     return publish(spark, chosen, output_root, formats=formats, database=database)
 
@@ -129,5 +146,5 @@ def refresh_star(
     in the fact and dimension keys are renumbered from 1.
     """
     raw = ingest_tables(spark, landing_root, raw_root, checkpoint_root)
-    star = build_star(raw, CSV_ARRIVAL_ORDER)
+    star = star_builders(raw, CSV_ARRIVAL_ORDER)
     return publish(spark, star, output_root, formats=formats, database=database)
