@@ -246,10 +246,14 @@ def read_extracts(
             loaded = loaded.unionByName(p)
     if not quarantine:
         return ExtractLoad(loaded, rejected)
-    good = loaded.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+    # Spark refuses a scan of raw CSV that needs only the corrupt-record column
+    # (a bare count would), so the split also reads one data column through a
+    # test that is always true but that the optimizer cannot fold away.
+    reads_data = F.length(F.coalesce(F.col(declared[0]), F.lit(""))) >= 0
+    good = loaded.filter(F.col(CORRUPT_COLUMN).isNull() & reads_data).drop(CORRUPT_COLUMN)
     # The quarantine keeps what the parser made of each damaged record next to
     # its raw text, so a fix can be checked field by field.
-    bad = loaded.filter(F.col(CORRUPT_COLUMN).isNotNull()).withColumnRenamed(
+    bad = loaded.filter(F.col(CORRUPT_COLUMN).isNotNull() & reads_data).withColumnRenamed(
         CORRUPT_COLUMN, "raw_record"
     )
     return ExtractLoad(good, rejected, bad)

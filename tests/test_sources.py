@@ -97,3 +97,9 @@ def test_semicolon_dialect(spark, tmp_path):
     dialect = CsvDialect(sep=";", quote="'", escape="'")
     got = read_csv(spark, str(tmp_path / "s.csv"), schema=SCHEMA, dialect=dialect).collect()
     assert got[0]["name"] == "a;b"
+
+
+def test_counts_work_on_split_loads(spark, tmp_path):
+    write(tmp_path / "f.csv", "id,name,note\n1,a,b\n2,a\n3,a,b,c\n")
+    load = read_extracts(spark, str(tmp_path), ["id", "name", "note"], quarantine=True)
+    assert load.rows.count() == 1 and load.quarantine.count() == 2
