@@ -180,6 +180,21 @@ def _shares(counts: list, target: int):
     return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_DOUBLINGS)), init, step)
 
 
+def heavy_patients(
+    tables: Mapping[str, DataFrame], rows_per_task: int, null_safe: bool = True
+) -> DataFrame:
+    """Patients with more than ``rows_per_task`` fact rows, and their grid shares.
+
+    Columns: ``patient_id``, ``fact_rows`` and ``shares``, the number of
+    parts each input is cut into, in :data:`FACT_JOIN_ORDER`; the product of
+    rows per share is at most ``rows_per_task`` unless an input cannot be cut
+    further (one row per share).
+    """
+    fanout = fanout_by_patient(tables, null_safe).filter(F.col("fact_rows") > rows_per_task)
+    counts = [F.col(COUNT_COLUMNS[t]) for t in FACT_JOIN_ORDER]
+    return fanout.select(PATIENT_KEY, "fact_rows", _shares(counts, rows_per_task).alias("shares"))
+
+
 def salted_fact(
     tables: Mapping[str, DataFrame],
     rows_per_task: int = 5_000_000,
@@ -203,10 +218,8 @@ def salted_fact(
     shuffle-joined beyond that.  With no heavy patient, the plain plan of
     :func:`build_fact` runs unchanged.
     """
-    fanout = fanout_by_patient(tables, null_safe).filter(F.col("fact_rows") > rows_per_task)
-    counts = [F.col(COUNT_COLUMNS[t]) for t in FACT_JOIN_ORDER]
-    heavy = fanout.select(
-        F.col(PATIENT_KEY).alias(_HOT), _shares(counts, rows_per_task).alias(_SHARES)
+    heavy = heavy_patients(tables, rows_per_task, null_safe).select(
+        F.col(PATIENT_KEY).alias(_HOT), F.col("shares").alias(_SHARES)
     )
     n_heavy = heavy.count()
     if n_heavy == 0:
