@@ -7,6 +7,8 @@ and two reports that make the fact's size and silent losses visible.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,20 +95,22 @@ def fact_with_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
     member, so no row is lost or added.
     """
     tables = read_raw_tables(spark, root)
-    keyed = dict(tables)
-    for label, table in (
-        ("diagnosis", "medical_records"),
-        ("imaging_type", "imaging_results"),
-        ("test_name", "lab_results"),
-        ("participant_status", "trial_participants"),
-    ):
-        spec = next(
-            s for s in DIMENSION_BY_NAME.values() if s.members == (label,) and s.source == table
-        )
+    labels = {
+        "medical_records": "diagnosis_dimension",
+        "imaging_results": "imaging_type_dimension",
+        "lab_results": "test_type_dimension",
+        "trial_participants": "participant_status_dimension",
+    }
+
+    def with_key(table: str) -> DataFrame:
+        spec = DIMENSION_BY_NAME[labels[table]]
+        label = spec.members[0]
         dimension = build_dimension(tables[table], spec)
-        keyed[table] = attach_key(tables[table], dimension, label, spec.key).withColumnRenamed(
-            spec.key, label
-        )
+        return attach_key(tables[table], dimension, label, spec.key).withColumnRenamed(spec.key, label)
+
+    # Numbering a dimension runs Spark jobs; the four run side by side.
+    with ThreadPoolExecutor(max_workers=len(labels)) as pool:
+        keyed = dict(tables) | dict(zip(labels, pool.map(with_key, labels)))
     fact = build_fact(keyed)
     renames = {
         "diagnosis": "diagnosis_id",

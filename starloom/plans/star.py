@@ -12,6 +12,7 @@ A full rebuild overwrites the previous output and renumbers the keys.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,27 @@ def load_raw_from_extracts(spark: SparkSession, input_root: str) -> dict[str, Da
     }
 
 
+def stage_raw_tables(
+    spark: SparkSession, input_root: str, raw_root: str, parallelism: int = 6
+) -> dict[str, DataFrame]:
+    """Load each table's extract files once and store them as Parquet raw tables.
+
+    Every dimension and the fact read their sources again; from Parquet they
+    read only the columns they need, instead of parsing the multi-line CSV
+    once per consumer.  Positions are fixed when written, so every consumer
+    sees the same arrival order.  Returns the raw tables read back.
+    """
+    root = raw_root.rstrip("/")
+
+    def stage(table: str) -> DataFrame:
+        rows = load_extracts(spark, f"{input_root.rstrip('/')}/{table}", table, with_position=True).rows
+        rows.write.mode("overwrite").parquet(f"{root}/{table}")
+        return spark.read.parquet(f"{root}/{table}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(zip(TABLES, pool.map(stage, TABLES)))
+
+
 def star_builders(
     tables: Mapping[str, DataFrame],
     order_by: Sequence[str],
@@ -95,13 +117,16 @@ def publish_star(
     database: str = "hospital",
     formats: Sequence[str] = FORMATS,
     tables: Sequence[str] | None = None,
+    raw_root: str | None = None,
 ) -> list[Published]:
     """Run the whole job and return what was written and registered.
 
-    ``tables`` limits the published tables (all eight by default); the
-    original job published only ``patient_dimension``.
+    The extracts are first staged as Parquet raw tables under ``raw_root``
+    (default ``<output_root>/_raw``).  ``tables`` limits the published
+    tables (all eight by default); the original job published only
+    ``patient_dimension``.
     """
-    raw = load_raw_from_extracts(spark, input_root)
+    raw = stage_raw_tables(spark, input_root, raw_root or f"{output_root.rstrip('/')}/_raw")
     star = star_builders(raw, CSV_ARRIVAL_ORDER)
     chosen = {name: star[name] for name in (tables or star.keys())}
     return publish(spark, chosen, output_root, formats=formats, database=database)
