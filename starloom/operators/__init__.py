@@ -1,14 +1,13 @@
 """General DataFrame operators; nothing here knows the hospital model."""
 
 from starloom.operators.distinct import distinct_rows
-from starloom.operators.joins import anti_join, chain_inner_joins, inner_join, suffix_clashes
+from starloom.operators.joins import anti_join, inner_join, suffix_clashes
 from starloom.operators.keys import first_appearance_key, gapless_key, row_key
 from starloom.operators.mapping import apply_mapping, project_columns, rename_columns
 
 __all__ = [
     "anti_join",
     "apply_mapping",
-    "chain_inner_joins",
     "distinct_rows",
     "first_appearance_key",
     "gapless_key",

@@ -57,17 +57,3 @@ def anti_join(
     """Rows of ``left`` whose key matches no row of ``right`` (left columns only)."""
     keys = right.select(F.col(on).alias(_RIGHT_KEY))
     return left.join(keys, null_safe_equal(F.col(on), F.col(_RIGHT_KEY), null_safe), "left_anti")
-
-
-def chain_inner_joins(
-    first: DataFrame,
-    others: Sequence[DataFrame],
-    on: str,
-    null_safe: bool = True,
-    suffixes: tuple[str, str] = ("_x", "_y"),
-) -> DataFrame:
-    """Left-deep chain of :func:`inner_join` on the same key."""
-    result = first
-    for other in others:
-        result = inner_join(result, other, on, null_safe=null_safe, suffixes=suffixes)
-    return result

@@ -114,15 +114,6 @@ def trial_key_map(
     return joined.select("trial_id", "trial_key")
 
 
-def label_keys(fact_inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Single-attribute dimensions used to key fact labels, by label column."""
-    out = {}
-    for spec in KEYED_DIMENSIONS:
-        if len(spec.members) == 1 and spec.name != "trial_dimension":
-            out[spec.members[0]] = build_dimension(fact_inputs[spec.source], spec)
-    return out
-
-
 def attach_key(
     df: DataFrame, dimension: DataFrame, label: str, key: str
 ) -> DataFrame:

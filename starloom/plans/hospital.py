@@ -141,5 +141,3 @@ PATIENT_CHAIN: tuple[str, ...] = (
 FACT_JOIN_ORDER: tuple[str, ...] = (
     "trial_participants", "patients", "imaging_results", "medical_records", "lab_results",
 )
-
-STAR_TABLES: tuple[str, ...] = tuple(d.name for d in DIMENSIONS) + ("fact_table",)

@@ -1,4 +1,4 @@
-"""Session helpers: the shared work area and recommended settings."""
+"""Session helpers: the shared work area for checkpoints and work tables."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a star build benefits from.  They are applied only where the
-# session has not set them already, so a cluster's own tuning always wins.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Turn on adaptive execution and skew-join splitting unless already configured."""
-    for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.

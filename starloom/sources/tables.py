@@ -25,8 +25,3 @@ def read_raw_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All six raw tables under ``root``, keyed by table name."""
     return {t: read_raw_table(spark, root, t) for t in TABLES}
-
-
-def business_columns(df: DataFrame, table: str) -> DataFrame:
-    """Drop the arrival columns, keeping the table's business columns in order."""
-    return df.select(*raw_schema(table).fieldNames()[:-2])

@@ -1,0 +1 @@
+"""Incremental and continuous loading with Structured Streaming."""
