@@ -31,7 +31,7 @@ def patient_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Distinct patient rows over the eight attributes; no generated key.
 
     A patient sent again with a new address keeps two rows; exact repeats
-    collapse.  This is the table the original job publishes.
+    collapse.  This is the table of the single-table delivery.
     """
     return _dimension(spark, root, "patient_dimension")
 

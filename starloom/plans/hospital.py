@@ -128,7 +128,7 @@ FACT_SOURCES: dict[str, tuple[str, ...]] = {
     "clinical_trials": ("trial_id", "trial_name"),
 }
 
-# The patient-keyed inputs, in the order the original job joins them.
+# The patient-keyed inputs, in the order the step-by-step join views show them.
 PATIENT_CHAIN: tuple[str, ...] = (
     "medical_records", "patients", "imaging_results", "lab_results", "trial_participants",
 )

@@ -123,8 +123,8 @@ def publish_star(
 
     The extracts are first staged as Parquet raw tables under ``raw_root``
     (default ``<output_root>/_raw``).  ``tables`` limits the published
-    tables (all eight by default); the original job published only
-    ``patient_dimension``.
+    tables (all eight by default); publishing only ``patient_dimension``
+    gives the single-table delivery of :func:`publish_patient_dimension`.
     """
     raw = stage_raw_tables(spark, input_root, raw_root or f"{output_root.rstrip('/')}/_raw")
     star = star_builders(raw, CSV_ARRIVAL_ORDER)
@@ -144,7 +144,7 @@ def publish_patient_dimension(
     database: str = "hospital",
     formats: Sequence[str] = FORMATS,
 ) -> list[Published]:
-    """The original job's delivered path: patient extracts to the published patient dimension.
+    """The single-table delivery: patient extracts to the published patient dimension.
 
     Reads only the patients extracts, keeps the distinct patient rows and
     publishes them in every format as ``<database>.patient_dimension_<format>``.
