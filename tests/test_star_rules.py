@@ -105,3 +105,27 @@ def test_keys_do_not_depend_on_partitioning(edge):
     for n in (1, 3, 7):
         again = build_dimension(edge["medical_records"].repartition(n), spec)
         assert sorted(again.collect(), key=repr) == base
+
+
+def test_distinct_is_idempotent(spark, tables_dir):
+    from starloom.operators.distinct import distinct_rows
+    from starloom.sources.tables import read_raw_table
+
+    once = distinct_rows(read_raw_table(spark, tables_dir, "patients"), DIMENSION_BY_NAME["patient_dimension"].members)
+    twice = distinct_rows(once)
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+
+
+def test_empty_inputs_give_empty_tables(spark):
+    from starloom.plans.hospital import TABLES, raw_schema
+    from starloom.plans.star import build_star
+
+    empty = {t: spark.createDataFrame([], raw_schema(t)) for t in TABLES}
+    star = build_star(empty, ("src_file", "src_row"))
+    assert set(star) == {
+        "patient_dimension", "diagnosis_dimension", "treatment_dimension", "imaging_type_dimension",
+        "test_type_dimension", "trial_dimension", "participant_status_dimension", "fact_table",
+    }
+    for name, df in star.items():
+        assert df.count() == 0, name
+    assert star["diagnosis_dimension"].columns == ["diagnosis", "diagnosis_id"]
