@@ -110,3 +110,10 @@ def test_append_adds_columns_and_keeps_rows(spark, tmp_path):
     append_with_new_columns(spark, second, "apptest", "t_parquet", path)
     got = sorted(map(tuple, spark.table("apptest.t_parquet").collect()))
     assert got == [("a", "1", None), ("b", "2", None), ("c", "3", "f.csv")]
+
+
+def test_append_refuses_a_table_stored_elsewhere(spark, tmp_path):
+    first = spark.createDataFrame([("a", "1")], "k string, v string")
+    append_with_new_columns(spark, first, "apptest2", "t", str(tmp_path / "one"), database_location=str(tmp_path / "db"))
+    with pytest.raises(ValueError):
+        append_with_new_columns(spark, first, "apptest2", "t", str(tmp_path / "two"))
