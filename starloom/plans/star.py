@@ -37,6 +37,7 @@ def load_extracts(
     reject_unknown: bool = False,
     quarantine: bool = False,
     with_position: bool = False,
+    trusted_layout: bool = False,
 ) -> ExtractLoad:
     """Load one hospital table's extract files, columns mapped by header name.
 
@@ -51,6 +52,7 @@ def load_extracts(
         reject_unknown=reject_unknown,
         quarantine=quarantine,
         position_column=POSITION_COLUMN if with_position else None,
+        trusted_layout=trusted_layout,
     )
 
 

@@ -188,9 +188,16 @@ def read_extracts(
     quarantine: bool = False,
     file_column: str | None = FILE_COLUMN,
     position_column: str | None = None,
+    trusted_layout: bool = False,
 ) -> ExtractLoad:
     """Read extract files and map their columns onto ``columns`` by header name.
 
+    With ``trusted_layout`` the header census is skipped: every file is read
+    in one pass with ``columns`` in that order, and Spark checks each file's
+    header as it reads it, failing the load on a file laid out otherwise.
+    Use it where extracts are known to share one layout; it halves the CSV
+    parsing of a load.
+
     * A file whose header lacks a declared column is rejected; with
       ``reject_unknown`` so is a file carrying a column not declared,
       otherwise such columns are dropped.  Rejected files add no rows and are
@@ -206,8 +213,11 @@ def read_extracts(
     All values are text exactly as written.
     """
     declared = list(columns)
-    width = 2 * len(declared) + 8
-    layouts = header_census(spark, _as_list(paths), width, dialect, recursive)
+    if trusted_layout:
+        layouts = {tuple(declared): _as_list(paths)}
+    else:
+        width = 2 * len(declared) + 8
+        layouts = header_census(spark, _as_list(paths), width, dialect, recursive)
     rejected: list[RejectedFile] = []
     parts: list[DataFrame] = []
     for header, files in sorted(layouts.items()):
@@ -223,7 +233,10 @@ def read_extracts(
         options = dict(dialect.read_options(), enforceSchema="false")
         if quarantine:
             options["columnNameOfCorruptRecord"] = CORRUPT_COLUMN
-        part = spark.read.options(**options).schema(T.StructType(fields)).csv(sorted(files))
+        reader = spark.read.options(**options).schema(T.StructType(fields))
+        if recursive:
+            reader = reader.option("recursiveFileLookup", "true")
+        part = reader.csv(sorted(files))
         extra = []
         if file_column:
             extra.append(F.col("_metadata.file_name").alias(file_column))

@@ -103,3 +103,13 @@ def test_counts_work_on_split_loads(spark, tmp_path):
     write(tmp_path / "f.csv", "id,name,note\n1,a,b\n2,a\n3,a,b,c\n")
     load = read_extracts(spark, str(tmp_path), ["id", "name", "note"], quarantine=True)
     assert load.rows.count() == 1 and load.quarantine.count() == 2
+
+
+def test_trusted_layout_reads_in_one_pass_and_rejects_surprises(spark, tmp_path):
+    write(tmp_path / "a" / "1.csv", "id,name,note\n1,a,b\n")
+    write(tmp_path / "a" / "2.csv", 'id,name,note\n2,"c\nd",e\n')
+    load = read_extracts(spark, str(tmp_path / "a"), ["id", "name", "note"], trusted_layout=True)
+    assert sorted(r["id"] for r in load.rows.collect()) == ["1", "2"]
+    write(tmp_path / "b" / "1.csv", "name,id,note\na,1,b\n")
+    with pytest.raises(Exception):
+        read_extracts(spark, str(tmp_path / "b"), ["id", "name", "note"], trusted_layout=True).rows.collect()
