@@ -24,6 +24,7 @@ from starloom.functions.columns import arrival_struct
 from starloom.operators.keys import gapless_key
 from starloom.sources.csv import POSITION_COLUMN
 from starloom.streaming.ingest import BATCH_COLUMN
+from starloom.streaming.state import start_with_state_partitions
 
 _FIRST = "__sl_first"
 
@@ -34,8 +35,13 @@ def stream_distinct(
     target_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Continuously write the distinct rows of ``stream`` over ``columns`` to ``target_dir``."""
+    """Continuously write the distinct rows of ``stream`` over ``columns`` to ``target_dir``.
+
+    ``state_partitions`` fixes the de-duplication state's partition count at
+    the query's first start (see :mod:`starloom.streaming.state`).
+    """
     writer = (
         stream.select(*columns)
         .dropDuplicates(list(columns))
@@ -46,7 +52,7 @@ def stream_distinct(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state_partitions(writer, stream.sparkSession, state_partitions)
 
 
 def _previous_members(spark: SparkSession, target_dir: str, batch_id: int) -> DataFrame | None:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.fact import build_fact
+from starloom.streaming.state import start_with_state_partitions
 
 
 def stream_fact(
@@ -26,8 +27,13 @@ def stream_fact(
     checkpoint_dir: str,
     available_now: bool = True,
     null_safe: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the streaming fact over the six input streams, writing Parquet to ``target_dir``."""
+    """Start the streaming fact over the six input streams, writing Parquet to ``target_dir``.
+
+    ``state_partitions`` fixes the join state's partition count at the
+    query's first start (see :mod:`starloom.streaming.state`).
+    """
     fact = build_fact(streams, null_safe=null_safe)
     writer = (
         fact.writeStream.format("parquet")
@@ -37,4 +43,5 @@ def stream_fact(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    spark = next(iter(streams.values())).sparkSession
+    return start_with_state_partitions(writer, spark, state_partitions)
