@@ -120,6 +120,7 @@ def publish_star(
     formats: Sequence[str] = FORMATS,
     tables: Sequence[str] | None = None,
     raw_root: str | None = None,
+    parallelism: int = 8,
 ) -> list[Published]:
     """Run the whole job and return what was written and registered.
 
@@ -127,11 +128,14 @@ def publish_star(
     (default ``<output_root>/_raw``).  ``tables`` limits the published
     tables (all eight by default); publishing only ``patient_dimension``
     gives the single-table delivery of :func:`publish_patient_dimension`.
+    Up to ``parallelism`` tables are built and written at once.
     """
     raw = stage_raw_tables(spark, input_root, raw_root or f"{output_root.rstrip('/')}/_raw")
     star = star_builders(raw, CSV_ARRIVAL_ORDER)
     chosen = {name: star[name] for name in (tables or star.keys())}
-    return publish(spark, chosen, output_root, formats=formats, database=database)
+    return publish(
+        spark, chosen, output_root, formats=formats, database=database, parallelism=parallelism
+    )
 
 
 def star_row_counts(spark: SparkSession, published: Sequence[Published]) -> DataFrame:

@@ -134,10 +134,17 @@ class ExtractLoad:
     quarantine: DataFrame | None = None
 
     def rejected_frame(self, spark: SparkSession) -> DataFrame:
+        """Rejected files as a table: path, missing names, unknown names."""
         schema = "path string, missing array<string>, unknown array<string>"
         data = [(r.path, list(r.missing), list(r.unknown)) for r in self.rejected]
         return spark.createDataFrame(data, schema)
 
+    def save_quarantine(self, path: str, mode: str = "append") -> None:
+        """Write the quarantined records (file name, parsed fields, raw text) as Parquet."""
+        if self.quarantine is None:
+            raise ValueError("the load was not asked to quarantine malformed records")
+        self.quarantine.write.mode(mode).parquet(path)
+
 
 def header_census(
     spark: SparkSession,

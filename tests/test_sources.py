@@ -113,3 +113,11 @@ def test_trusted_layout_reads_in_one_pass_and_rejects_surprises(spark, tmp_path)
     write(tmp_path / "b" / "1.csv", "name,id,note\na,1,b\n")
     with pytest.raises(Exception):
         read_extracts(spark, str(tmp_path / "b"), ["id", "name", "note"], trusted_layout=True).rows.collect()
+
+
+def test_quarantine_table_keeps_file_and_raw_text(spark, tmp_path):
+    write(tmp_path / "in" / "f.csv", 'id,name,note\n1,a,b\n2,"x\ny"\n')
+    load = read_extracts(spark, str(tmp_path / "in"), ["id", "name", "note"], quarantine=True)
+    load.save_quarantine(str(tmp_path / "q"))
+    saved = spark.read.parquet(str(tmp_path / "q")).collect()
+    assert [(r["src_file"], r["raw_record"]) for r in saved] == [("f.csv", '2,"x\ny"')]
