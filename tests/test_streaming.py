@@ -111,3 +111,22 @@ def test_streamed_fact_equals_batch_fact(spark, tmp_path):
     assert got == expected
     assert len(got) == 27
     assert EDGE_ROWS  # fixture is the shared one
+
+
+def test_ingest_by_header_name(spark, tmp_path):
+    landing, target, ck = (str(tmp_path / x) for x in ("landing", "raw", "ck"))
+    os.makedirs(landing)
+    extract(f"{landing}/m_20240101.csv", [record(1, "flu")])
+    ingest_new_files(spark, landing, "medical_records", target, ck, by_name=True)
+    # Made-up file with the columns in reverse order.
+    reordered = list(reversed(COLS))
+    row = dict(zip(COLS, record(2, "asthma")))
+    with open(f"{landing}/.m_20240108.csv", "w", encoding="utf-8") as fh:
+        fh.write(",".join(reordered) + "\n")
+        fh.write(",".join("" if row[c] is None else '"' + row[c].replace('"', '""') + '"' for c in reordered) + "\n")
+    os.replace(f"{landing}/.m_20240108.csv", f"{landing}/m_20240108.csv")
+    ingest_new_files(spark, landing, "medical_records", target, ck, by_name=True)
+    ingest_new_files(spark, landing, "medical_records", target, ck, by_name=True)
+    got = {r["record_id"]: r for r in read_ingested(spark, target, "medical_records").collect()}
+    assert sorted(got) == ["E1", "E2"]
+    assert got["E2"]["diagnosis"] == "asthma" and got["E2"]["src_file"] == "m_20240108.csv"
