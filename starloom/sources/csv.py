@@ -156,10 +156,11 @@ def header_census(
     """Map each distinct header layout to the files that carry it.
 
     Every file is parsed positionally into ``width`` text columns; its first
-    record is its header.  The aggregation keeps one row per file, so only
-    the file listing -- which Spark's file index already holds in the driver
-    -- is collected.  A header wider than ``width`` is reported with a
-    trailing ``"..."`` name so it can never pass validation.
+    record is its header.  Files are grouped by header on the executors, so
+    the driver receives each distinct header once and the file paths, which
+    Spark's file index already holds in the driver.  A header wider than
+    ``width`` is reported with a trailing ``"..."`` name so it can never pass
+    validation.
     """
     names = [f"c{i}" for i in range(width)]
     schema = T.StructType(
@@ -176,13 +177,11 @@ def header_census(
         F.struct(F.array(*names).alias("fields"), F.col(CORRUPT_COLUMN).alias("bad")).alias("rec"),
     )
     firsts = parsed.groupBy("path").agg(F.min_by("rec", "pos").alias("rec"))
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for row in firsts.collect():
-        fields = [f for f in row["rec"]["fields"] if f is not None]
-        if row["rec"]["bad"] is not None and len(fields) == width:
-            fields.append("...")
-        layouts.setdefault(tuple(fields), []).append(row["path"])
-    return layouts
+    names_given = F.filter(F.col("rec.fields"), lambda f: f.isNotNull())
+    too_wide = F.col("rec.bad").isNotNull() & (F.size(names_given) == F.lit(width))
+    header = F.when(too_wide, F.concat(names_given, F.array(F.lit("...")))).otherwise(names_given)
+    by_layout = firsts.groupBy(header.alias("header")).agg(F.collect_list("path").alias("paths"))
+    return {tuple(row["header"]): list(row["paths"]) for row in by_layout.collect()}
 
 
 def read_extracts(
