@@ -10,7 +10,6 @@ the real size at run time); otherwise both sides are shuffled on the key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
