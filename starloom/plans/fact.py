@@ -237,24 +237,36 @@ def salted_fact(
             else F.col(PATIENT_KEY) == F.col(_HOT),
             "left",
         )
-        shares = F.coalesce(F.col(_SHARES), F.array(*[F.lit(1).cast("long")] * len(FACT_JOIN_ORDER)))
-        own = shares[axis]
-        # Cells are numbered in mixed radix over the five axes, axis 0 lowest.
-        stride = F.lit(1).cast("long")
-        for j in range(axis):
-            stride = stride * shares[j]
-        total = stride
-        for j in range(axis, len(FACT_JOIN_ORDER)):
-            total = total * shares[j]
-        coordinate = F.pmod(F.xxhash64(*[F.col(c) for c in part.columns]), own)
-        copies = F.sequence(F.lit(0).cast("long"), F.try_divide(total, own).cast("long") - 1)
-        cell = F.transform(
-            copies,
-            lambda k: F.floor(k / stride).cast("long") * stride * own
-            + coordinate * stride
-            + F.pmod(k, stride),
+        axes = len(FACT_JOIN_ORDER)
+        shares = F.coalesce(F.col(_SHARES), F.array(*[F.lit(1).cast("long")] * axes))
+
+        def stride(j: int, share_counts):
+            # Cells are numbered in mixed radix over the axes, axis 0 lowest.
+            out = F.lit(1).cast("long")
+            for k in range(j):
+                out = out * share_counts[k]
+            return out
+
+        coordinate = F.pmod(F.xxhash64(*[F.col(c) for c in part.columns]), shares[axis])
+        copies = tagged.select(
+            *part.columns, shares.alias(_SHARES), (coordinate * stride(axis, shares)).alias(_BUCKET)
         )
-        cells[name] = tagged.select(*part.columns, F.explode(cell).alias(_BUCKET))
+        # A row goes to every cell with its coordinate on its own axis: one
+        # explode per other axis, each over that axis's share count only.
+        for j in range(axes):
+            if j == axis:
+                continue
+            copies = copies.select(
+                *part.columns,
+                _SHARES,
+                _BUCKET,
+                F.explode(F.sequence(F.lit(0).cast("long"), F.col(_SHARES)[j] - 1)).alias("__sl_digit"),
+            ).select(
+                *part.columns,
+                _SHARES,
+                (F.col(_BUCKET) + F.col("__sl_digit") * stride(j, F.col(_SHARES))).alias(_BUCKET),
+            )
+        cells[name] = copies.select(*part.columns, _BUCKET)
     result = cells[FACT_JOIN_ORDER[0]]
     for name in FACT_JOIN_ORDER[1:]:
         right = cells[name].withColumnsRenamed({PATIENT_KEY: "__sl_pid", _BUCKET: "__sl_cell"})
