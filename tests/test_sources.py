@@ -121,3 +121,13 @@ def test_quarantine_table_keeps_file_and_raw_text(spark, tmp_path):
     load.save_quarantine(str(tmp_path / "q"))
     saved = spark.read.parquet(str(tmp_path / "q")).collect()
     assert [(r["src_file"], r["raw_record"]) for r in saved] == [("f.csv", '2,"x\ny"')]
+
+
+def test_rejected_files_as_a_table(spark, tmp_path):
+    write(tmp_path / "ok.csv", "id,name,note\n1,a,b\n")
+    write(tmp_path / "short.csv", "id,note\n2,b\n")
+    load = read_extracts(spark, str(tmp_path), ["id", "name", "note"])
+    report = load.rejected_frame(spark).collect()
+    assert [(os.path.basename(r["path"]), r["missing"], r["unknown"]) for r in report] == [
+        ("short.csv", ["name"], [])
+    ]
