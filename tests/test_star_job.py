@@ -41,3 +41,29 @@ def test_star_job_publishes_every_table_in_every_format(spark, extracts, tmp_pat
     assert keys == {"flu": 1, "asthma": 2, None: 3, "Flu": 4}
     trials = {r["trial_name"]: r["trial_id"] for r in spark.table("edgestar.trial_dimension_csv").collect()}
     assert trials == {"zeta": 1, "alpha": 2}
+
+
+def test_refresh_pairs_new_rows_with_old_ones(spark, tmp_path):
+    import glob
+    import os
+
+    from starloom.plans.fact import build_fact
+    from starloom.plans.star import refresh_star
+
+    tables = edge_tables(spark, files_per_table=2)
+    expected = sorted(map(tuple, build_fact(tables).collect()), key=repr)
+    landing, staging = tmp_path / "landing", tmp_path / "staging"
+    for round_no in (1, 2):
+        for table, df in tables.items():
+            one_file = df.filter(df.src_file.endswith(f"0{round_no}.csv")).orderBy("src_row")
+            folder = str(staging / f"{table}_{round_no}")
+            write_table(one_file.coalesce(1).select(*TABLE_COLUMNS[table]), folder, "csv", compression="none")
+            os.makedirs(landing / table, exist_ok=True)
+            part = glob.glob(os.path.join(folder, "part-*.csv"))[0]
+            os.replace(part, landing / table / f"{table}_2024010{round_no}.csv")
+        refresh_star(
+            spark, str(landing), str(tmp_path / "raw"), str(tmp_path / "ck"), str(tmp_path / "out"),
+            database="edgerefresh",
+        )
+    got = sorted(map(tuple, spark.table("edgerefresh.fact_table_parquet").collect()), key=repr)
+    assert got == expected and len(got) == 27
