@@ -25,55 +25,69 @@ SEQUENCE_TOKENS = 4096
 #: The id that closes every document.
 END_ID = 2
 #: Words whose ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 #: Ids that one output batch holds, about.
 _BATCH_IDS = 1 << 21
 
 
-class WordEncoder:
+#: Lower-case letters of Western European alphabets, and all of ASCII but letters.
+_LETTERS = "a-zß-öø-ÿœ"
+_OTHER = re.compile(rf"[^\s!-@\[-`{{-~{_LETTERS}]|[^\S \t\n\r\f\v]")
+#: How such text falls into tokens' words: contractions, letters, single digits, signs.
+_PLAIN = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[0-9]|[^\s0-9{_LETTERS}]+")
+
+
+def _byte_letters() -> dict[int, int]:
+    """How byte-level vocabularies write bytes: printable ones as themselves, others from 256 on."""
+    hidden = [b for b in range(256) if b <= 0x20 or 0x7F <= b <= 0xA0 or b == 0xAD]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+class WordEncoder(dict):
     """Token ids of texts for vocabularies that never join tokens across white space.
 
-    Texts repeat words, so each word's ids are remembered.  Plain ASCII words go
-    straight to the vocabulary's model; all others through the full tokenizer.
-    The results are those of ``Tokenizer.encode``.
+    Maps words to their ids, as little-endian unsigned 32-bit numbers, and learns
+    them when first asked.  Words of plain characters go straight to the
+    vocabulary's model, all others through the full tokenizer; the ids are those
+    of ``Tokenizer.encode`` either way.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self._full = Tokenizer.from_file(path)
         self._full.encode_special_tokens = True
-        self._known: dict[str, bytes] = {"": b""}
+        self._model = self._full.model
+        self._ids = [i.to_bytes(4, "little") for i in range(self._full.get_vocab_size())]
+        self._letters = _byte_letters()
         # The model may be called by itself only where the tokenizer's other
-        # steps are known to leave plain lower-case letters alone.
-        self._plain = re.compile("[a-z]+|[^A-Za-z0-9\\s]+") if self._direct() else None
-
-    def _direct(self) -> bool:
-        samples = ["hello", "zq", "***", "&&&.", "don"]
-        model = self._full.model
-        return all([t.id for t in model.tokenize(x)] == self._full.encode(x, add_special_tokens=False).ids for x in samples)
-
-    def _encode(self, word: str) -> bytes:
-        if self._plain is not None and word.isascii() and word.isprintable() and "'" not in word:
-            low = word.lower()
-            parts = self._plain.findall(low)
-            if sum(map(len, parts)) == len(low):
-                ids = [t.id for p in parts for t in self._full.model.tokenize(p)]
-                return np.array(ids, dtype="<u4").tobytes()
-        return np.array(self._full.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        # steps do what is assumed of them here.
+        sample = "Hello zq*** a1b22. &&&. Éête, ciónñ straßeüö œuvre\t(x|y) x_y don't !'s 'lla\n"
+        self._direct = True
+        self._direct = self.encode(sample) == self._slow(sample)
+
+    def _slow(self, text: str) -> bytes:
+        return b"".join([self._ids[i] for i in self._full.encode(text, add_special_tokens=False).ids])
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+        self[word] = ids = b"".join([self._ids[t.id] for t in self._model.tokenize(letters)])
+        return ids
 
     def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        known = self._known
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            pass
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = self._encode(word)
-        return b"".join(map(known.__getitem__, words))
+        if not self._direct:
+            return self._slow(text)
+        if len(self) > REMEMBERED:
+            self.clear()
+        lower = text.lower()
+        if not _OTHER.search(lower):
+            return b"".join(map(self.__getitem__, _PLAIN.findall(lower)))
+        ids = []
+        for word in text.replace("\n", " ").split(" "):
+            if _OTHER.search(lower := word.lower()):
+                ids.append(self._slow(word))
+            else:
+                ids += map(self.__getitem__, _PLAIN.findall(lower))
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=2)
