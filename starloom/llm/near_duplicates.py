@@ -181,7 +181,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str, text: str, similarity:
         .select("bucket", "size", "low")
     )
     shared = staged(members.join(buckets, "bucket"), "buckets")
-    wanted = shared.select("text_key").distinct()
+    # These grow with the corpus, so texts are dealt out by key at every size.
+    wanted = shared.select("text_key").distinct().hint("merge")
     sets = rows.join(wanted, "text_key", "left_semi").select("text_key", "text")
     sets = staged(sets.mapInArrow(_shingle_sets, "text_key long, shingles binary").dropDuplicates(["text_key"]), "shingles")
 
