@@ -89,12 +89,12 @@ def fit_language_model(docs: DataFrame, text: str, lang: str, per_language: int
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r.lang, min(steps, int(steps * per_language / r["count"]) + 1))])
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < F.element_at(share, F.col("lang")))
     number = F.create_map(*[F.lit(x) for i, name in enumerate(languages) for x in (name, i)])
-    sample = sample.select(F.element_at(number, F.col("lang")).cast("long").alias("lang"), F.lower("text").alias("text"))
+    sample = sample.select(F.element_at(number, F.col("lang")).cast("long").alias("lang"), "text")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang = batch.column(0).to_numpy()
-            for i, _, part in text_slices(batch.column(1), NOT_LETTERS):
+            for i, _, part in text_slices(batch.column(1), NOT_LETTERS, lower=True):
                 # Each distinct word of a language once, with its count.
                 of = lang[i + part.doc].astype(np.uint64)
                 _, some, count = np.unique(mix(part.hashes + mix(of + np.uint64(1))), return_index=True, return_counts=True)
@@ -133,12 +133,13 @@ def _has_letter(part: TextSlice) -> np.ndarray:
     return plain
 
 
-def identify_language(docs: DataFrame, text: str, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, text: str, model: LanguageModel, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the winner's share of the evidence (0 to 1).
 
     Null texts and texts without a letter are ``und`` with score 0, as are all
     texts if the model knows no language.  Ties go to the first language by name.
-    Columns of the input that have one of these names are replaced.
+    Columns of the input that have one of these names are replaced; ``keep``
+    names those to return (default: all).
     """
 
     def judge(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -150,6 +151,4 @@ def identify_language(docs: DataFrame, text: str, model: LanguageModel) -> DataF
         lettered = _has_letter(part)
         return np.where(lettered, np.array(model.languages, dtype=object)[best], UNDETERMINED), np.where(lettered, share, 0.0)
 
-    names = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    lowered = docs.withColumn("__lower", F.lower(text))
-    return with_text_columns(lowered, "__lower", judge, "lang_pred string, score double", NOT_LETTERS, names)
+    return with_text_columns(docs, text, judge, "lang_pred string, score double", NOT_LETTERS, keep, lower=True)

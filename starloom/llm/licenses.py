@@ -9,6 +9,7 @@ an exception to a licence.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -161,7 +162,7 @@ def _scan(part: TextSlice) -> tuple[list, ...]:
     return part.first[1:] - part.first[:-1], n_base, first, last, base, labels, scores
 
 
-def license_notices(docs: DataFrame, text: str) -> DataFrame:
+def license_notices(docs: DataFrame, text: str, keep: Sequence[str] | None = None) -> DataFrame:
     """Add what each text says about its licence.
 
     * ``n_words``: words of digits, letters and all characters beyond ASCII
@@ -173,7 +174,7 @@ def license_notices(docs: DataFrame, text: str) -> DataFrame:
       notices allow; 0 without any notice
 
     Only A-Z are lowered.  Null counts as empty.  Columns of the input that have
-    one of these names are replaced.
+    one of these names are replaced; ``keep`` names those to return (default: all).
     """
     fields = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
-    return with_text_columns(docs, text, lambda part: _scan(part.mapped(_LOWER, _SEPARATORS)), fields)
+    return with_text_columns(docs, text, lambda part: _scan(part.mapped(_LOWER, _SEPARATORS)), fields, keep=keep)

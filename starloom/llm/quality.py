@@ -8,6 +8,7 @@ of its text, or when it is very short or mostly repeats itself.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,7 +114,7 @@ def _measure(part: TextSlice, rules: QualityRules) -> tuple[np.ndarray, ...]:
     return n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, lost / np.maximum(word_chars, 1)
 
 
-def quality_verdicts(docs: DataFrame, text: str, rules: QualityRules = QualityRules()) -> DataFrame:
+def quality_verdicts(docs: DataFrame, text: str, rules: QualityRules = QualityRules(), keep: Sequence[str] | None = None) -> DataFrame:
     """Add the counts and the verdict of the rules to every row.
 
     * ``n_words`` and ``word_chars``: words and the code points in them
@@ -125,7 +126,8 @@ def quality_verdicts(docs: DataFrame, text: str, rules: QualityRules = QualityRu
     * ``lost_share``: the share of word characters in failed lines
 
     Null and empty texts have no words and fail.  Columns of the input that
-    have one of these names are replaced.
+    have one of these names are replaced; ``keep`` names those to return
+    (default: all).
     """
     fields = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, lost_share double"
-    return with_text_columns(docs, text, lambda part: _measure(part, rules), fields)
+    return with_text_columns(docs, text, lambda part: _measure(part, rules), fields, keep=keep)

@@ -42,7 +42,7 @@ def archived_pages(spark: SparkSession, root: str, date: str = "2024-01-01T00:00
 def license_documents(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases, labels and score of each document."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return licenses.license_notices(docs, "text").drop("text")
+    return licenses.license_notices(docs, "text", keep=["doc_id"])
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +52,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     chosen = labels.where("toxic is not null").orderBy(F.xxhash64("doc_id")).limit(toxicity.SAMPLE_DOCUMENTS)
     # The sample's size is bounded, whatever the number of labels.
     model = toxicity.fit_toxicity(docs.join(F.broadcast(chosen), "doc_id"), "text", "toxic")
-    return toxicity.toxicity(docs, "text", model).drop("text")
+    return toxicity.toxicity(docs, "text", model, keep=["doc_id"])
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -60,8 +60,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(4)) == 2
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = language.fit_language_model(docs.where(~F.col("held_out")), "text", "lang")
-    found = language.identify_language(docs.drop("lang"), "text", model)
-    return found.select("doc_id", "held_out", "lang_pred", "score")
+    return language.identify_language(docs, "text", model, keep=["doc_id", "held_out"])
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -86,5 +85,4 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of the quality rules for each document."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    found = quality.quality_verdicts(docs, "text")
-    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_share")
+    return quality.quality_verdicts(docs, "text", keep=["doc_id"])

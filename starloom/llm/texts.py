@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Bytes of text that are worked on at once.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 #: Everything in ASCII but letters: words are then runs of letters and of all beyond ASCII.
 NOT_LETTERS = bytes([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -171,8 +171,17 @@ def cover(at: np.ndarray, length: int | np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(steps)[:n] > 0
 
 
-def text_slices(column: pa.Array, separators: bytes = SPACES) -> Iterator[tuple[int, int, TextSlice]]:
-    """``(first row, end row, slice)`` over a string column; null counts as empty."""
+def text_slices(column: pa.Array, separators: bytes = SPACES, lower: bool = False) -> Iterator[tuple[int, int, TextSlice]]:
+    """``(first row, end row, slice)`` over a string column; null counts as empty.
+
+    With ``lower``, letters of all scripts are lowered first, slice by slice.
+    """
+    if lower:
+        for i, j, part in text_slices(column, separators):
+            small = pc.utf8_lower(column.slice(i, j - i))
+            for a, b, lowered in text_slices(small, separators):
+                yield i + a, i + b, lowered
+        return
     column = pc.fill_null(column, "")
     kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
     if not len(column):
@@ -195,6 +204,7 @@ def with_text_columns(
     fields: str | T.StructType,
     separators: bytes = SPACES,
     keep: Sequence[str] | None = None,
+    lower: bool = False,
 ) -> DataFrame:
     """Add what ``measure`` finds in each slice: one array for each of ``fields``.
 
@@ -204,15 +214,16 @@ def with_text_columns(
     new = T.StructType.fromDDL(fields) if isinstance(fields, str) else fields
     names = [c for c in (df.columns if keep is None else keep) if c not in new.names]
     schema = T.StructType([df.schema[c] for c in names] + list(new.fields))
+    at = names.index(text) if text in names else len(names)
     kinds = [{"string": pa.string(), "boolean": pa.bool_(), "double": pa.float64(), "bigint": pa.int64()}[f.dataType.simpleString()] for f in new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(batch.num_columns - 1)
-            for i, j, part in text_slices(column, separators):
+            for i, j, part in text_slices(batch.column(at), separators, lower):
                 kept = [batch.column(k).slice(i, j - i) for k in range(len(names))]
                 found = [pa.array(x, type=kind) for x, kind in zip(measure(part), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([*kept, *found], names=schema.names)
 
-    # The text comes last under a name of its own, so it can also be among the kept columns.
-    return df.select(*[df[c] for c in names], df[text].alias("__text")).mapInArrow(run, schema)
+    # The text is sent once, also where it is among the columns to return.
+    kept = [df[c] for c in names]
+    return df.select(*kept, *([] if text in names else [df[text].alias("__text")])).mapInArrow(run, schema)

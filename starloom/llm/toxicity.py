@@ -7,7 +7,7 @@ thresholds turn the weighted sum into the probability of exceeding each grade.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,23 +91,19 @@ def fit_ordinal(doc: np.ndarray, feature: np.ndarray, value: np.ndarray, grade:
     return point[:n_features], point[n_features] + np.concatenate([[0.0], np.cumsum(gaps)])
 
 
-def _lowered(docs: DataFrame, text: str, *others: str) -> DataFrame:
-    return docs.select(*others, F.lower(text).alias("__lower"))
-
-
 def fit_toxicity(docs: DataFrame, text: str, toxic: str, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
     """Fit on at most ``sample`` rows of ``docs`` whose ``toxic`` (0 or 1) is known.
 
     The labels know no severity.  A toxic text is graded by its number of words
     that hardly occur in other texts: the more, the worse.
     """
-    rows = _lowered(docs.where(F.col(toxic).isNotNull()), text, F.col(toxic).cast("long").alias("toxic"))
-    rows = staged(rows.orderBy(F.xxhash64("__lower")).limit(sample), "labelled")
+    rows = docs.where(F.col(toxic).isNotNull()).select(F.col(toxic).cast("long").alias("toxic"), F.col(text).alias("text"))
+    rows = staged(rows.orderBy(F.xxhash64("text")).limit(sample), "labelled")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(0).to_numpy()
-            for i, j, part in text_slices(batch.column(1), NOT_LETTERS):
+            for i, j, part in text_slices(batch.column(1), NOT_LETTERS, lower=True):
                 word, found = _features(part)
                 doc = part.doc[word]
                 order = np.lexsort((doc, found))
@@ -133,7 +129,7 @@ def fit_toxicity(docs: DataFrame, text: str, toxic: str, sample: int = SAMPLE_DO
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j, part in text_slices(batch.column(1), NOT_LETTERS):
+            for i, j, part in text_slices(batch.column(1), NOT_LETTERS, lower=True):
                 doc, feature, n = model.counts(part)
                 cuts = np.searchsorted(doc, np.arange(j - i + 1))
                 packed = [np.stack([feature[a:b], n[a:b]]).astype("<i4").tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
@@ -152,13 +148,13 @@ def fit_toxicity(docs: DataFrame, text: str, toxic: str, sample: int = SAMPLE_DO
     return ToxicityModel(model.features, weights, thresholds)
 
 
-def toxicity(docs: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
+def toxicity(docs: DataFrame, text: str, model: ToxicityModel, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``severity`` (likeliest grade, 0 to 3), ``expected_severity``, ``score`` and ``toxic``.
 
     ``score`` is the probability of any grade above 0, and ``toxic`` whether it
     is at least one half.  Null and empty texts have no features and are judged
     by the thresholds alone.  Columns of the input that have one of these names
-    are replaced.
+    are replaced; ``keep`` names those to return (default: all).
     """
 
     def grade(part: TextSlice) -> tuple[np.ndarray, ...]:
@@ -166,6 +162,5 @@ def toxicity(docs: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
         each = -np.diff(above, axis=1, prepend=1.0, append=0.0)
         return each.argmax(axis=1), above.sum(axis=1), above[:, 0], above[:, 0] >= 0.5
 
-    names = [c for c in docs.columns if c not in ("severity", "expected_severity", "score", "toxic")]
-    lowered = docs.withColumn("__lower", F.lower(text))
-    return with_text_columns(lowered, "__lower", grade, "severity long, expected_severity double, score double, toxic boolean", NOT_LETTERS, names)
+    fields = "severity long, expected_severity double, score double, toxic boolean"
+    return with_text_columns(docs, text, grade, fields, NOT_LETTERS, keep, lower=True)
