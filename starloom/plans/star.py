@@ -60,7 +60,7 @@ def load_raw_from_extracts(spark: SparkSession, input_root: str) -> dict[str, Da
     """All six raw tables from ``<input_root>/<table>/``, with arrival columns."""
     root = input_root.rstrip("/")
     return {
-        t: load_extracts(spark, f"{root}/{t}", t, with_position=True).rows for t in TABLES
+        t: load_extracts(spark, f"{root}/{t}", t, with_position=True).all_files() for t in TABLES
     }
 
 
@@ -77,7 +77,7 @@ def stage_raw_tables(
     root = raw_root.rstrip("/")
 
     def stage(table: str) -> DataFrame:
-        rows = load_extracts(spark, f"{input_root.rstrip('/')}/{table}", table, with_position=True).rows
+        rows = load_extracts(spark, f"{input_root.rstrip('/')}/{table}", table, with_position=True).all_files()
         rows.write.mode("overwrite").parquet(f"{root}/{table}")
         return spark.read.parquet(f"{root}/{table}")
 
@@ -155,7 +155,7 @@ def publish_patient_dimension(
     Reads only the patients extracts, keeps the distinct patient rows and
     publishes them in every format as ``<database>.patient_dimension_<format>``.
     """
-    patients = load_extracts(spark, patients_extracts, "patients").rows
+    patients = load_extracts(spark, patients_extracts, "patients").all_files()
     dims = build_dimensions({"patients": patients}, CSV_ARRIVAL_ORDER, specs=[PATIENT_DIMENSION])
     return publish(spark, dims, output_root, formats=formats, database=database)
 

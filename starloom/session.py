@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.readwriter import DataFrameReader
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,3 +38,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared work area (not yet created)."""
     return f"{shared_dir(spark)}/starloom-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def load_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """What ``reader`` finds under ``path``, or None if nothing has been written there yet.
+
+    Any other failure, such as storage that does not answer, is an error: taken
+    for an empty folder, it would make a job start over.
+    """
+    try:
+        return reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -28,8 +28,10 @@ quarantine table instead of being padded or cut.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,6 +135,16 @@ class ExtractLoad:
     rejected: list[RejectedFile] = field(default_factory=list)
     quarantine: DataFrame | None = None
 
+    def all_files(self) -> DataFrame:
+        """The rows, if no file was rejected; otherwise an error that names the first ones.
+
+        For loads whose result must stand for every file that was delivered.
+        """
+        if self.rejected:
+            named = "; ".join(f"{r.path}: lacks {list(r.missing)}, adds {list(r.unknown)}" for r in self.rejected[:10])
+            raise ValueError(f"{len(self.rejected)} extract files do not fit their table: {named}")
+        return self.rows
+
     def rejected_frame(self, spark: SparkSession) -> DataFrame:
         """Rejected files as a table: path, missing names, unknown names."""
         schema = "path string, missing array<string>, unknown array<string>"
@@ -146,6 +158,24 @@ class ExtractLoad:
         self.quarantine.write.mode(mode).parquet(path)
 
 
+def _literal(path: str) -> str:
+    """A listed file's path as the reader takes it: decoded, and with no wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(path))
+
+
+def header_layouts(
+    spark: SparkSession, paths: Sequence[str], width: int, dialect: CsvDialect, recursive: bool
+) -> dict[tuple[str, ...], list[str]]:
+    """:func:`header_census` for headers of any width; wide ones are read again in full."""
+    layouts = header_census(spark, paths, width, dialect, recursive)
+    wide = [header for header in layouts if header and header[-1] == "..."]
+    if wide:
+        files = [_literal(f) for header in wide for f in layouts.pop(header)]
+        for header, found in header_layouts(spark, files, 4 * width, dialect, False).items():
+            layouts.setdefault(header, []).extend(found)
+    return layouts
+
+
 def header_census(
     spark: SparkSession,
     paths: Sequence[str],
@@ -223,7 +253,8 @@ def read_extracts(
         layouts = {tuple(declared): _as_list(paths)}
     else:
         width = 2 * len(declared) + 8
-        layouts = header_census(spark, _as_list(paths), width, dialect, recursive)
+        found = header_layouts(spark, _as_list(paths), width, dialect, recursive)
+        layouts = {header: [_literal(f) for f in files] for header, files in found.items()}
     rejected: list[RejectedFile] = []
     parts: list[DataFrame] = []
     for header, files in sorted(layouts.items()):
@@ -231,7 +262,7 @@ def read_extracts(
         unknown = tuple(c for c in header if c not in declared)
         duplicated = len(set(header)) != len(header)
         if missing or duplicated or (unknown and reject_unknown):
-            rejected.extend(RejectedFile(p, missing, unknown) for p in sorted(files))
+            rejected.extend(RejectedFile(re.sub(r"\\(.)", r"\1", p), missing, unknown) for p in sorted(files))
             continue
         fields = [T.StructField(c, T.StringType()) for c in header]
         if quarantine:

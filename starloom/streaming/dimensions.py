@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.columns import arrival_struct
 from starloom.operators.keys import gapless_key
+from starloom.session import load_if_present
 from starloom.sources.csv import POSITION_COLUMN
 from starloom.streaming.ingest import BATCH_COLUMN
 from starloom.streaming.state import start_with_state_partitions
@@ -56,9 +57,8 @@ def stream_distinct(
 
 
 def _previous_members(spark: SparkSession, target_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        existing = spark.read.parquet(target_dir)
-    except Exception:  # no batch written yet
+    existing = load_if_present(spark.read.format("parquet"), target_dir)
+    if existing is None:
         return None
     return existing.filter(F.col(BATCH_COLUMN) < F.lit(batch_id)).drop(BATCH_COLUMN)
 

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the table folders, a DuckDB oracle.
+"""Shared fixtures: one local Spark session, the table folders.
 
 The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 """
@@ -7,19 +7,9 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = (
-    "clinical_trials",
-    "imaging_results",
-    "lab_results",
-    "medical_records",
-    "patients",
-    "trial_participants",
-)
-
 
 def data_dir() -> str:
     path = os.environ.get("TEST_DATA_DIR")
@@ -64,21 +54,3 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows tables next to the scale folders")
     return path
-
-
-def oracle_for(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
-
-
-def rows(df) -> list[tuple]:
-    """Rows of a Spark DataFrame as sorted tuples (lists become tuples)."""
-    out = [tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect()]
-    return sorted(out, key=repr)
-
-
-def sql_rows(con, sql: str) -> list[tuple]:
-    out = [tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in con.sql(sql).fetchall()]
-    return sorted(out, key=repr)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import oracle_for, rows, sql_rows
+from sql_oracle import oracle_for, rows, sql_rows
 from starloom.jobs import columns, dimensions, fact, files
 
 JOBS = [

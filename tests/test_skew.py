@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import oracle_for, rows, sql_rows
+from sql_oracle import oracle_for, rows, sql_rows
 from starloom.jobs.fact import FACT_TABLE_SQL
 from starloom.plans.fact import build_fact, heavy_patients, salted_fact
 from starloom.plans.hospital import FACT_JOIN_ORDER, TABLE_COLUMNS, raw_schema
