@@ -91,7 +91,12 @@ def first_appearance_key(
     partial aggregate, so a hot member never gathers its rows in one task.
     """
     members = list(members)
-    firsts = df.groupBy(*members).agg(F.min(arrival_struct(*order_by)).alias(_FIRST))
+    # First by hash within each leading value (for extracts, each file): a plain
+    # minimum needs no sort.  Only these few rows are then compared as a whole.
+    *lead, last = order_by
+    by_lead = df.select(*members, *[F.col(c).alias(f"__sl_{c}") for c in order_by])
+    by_lead = by_lead.groupBy(*members, *[f"__sl_{c}" for c in lead]).agg(F.min(f"__sl_{last}").alias(f"__sl_{last}"))
+    firsts = by_lead.groupBy(*members).agg(F.min(arrival_struct(*[f"__sl_{c}" for c in order_by])).alias(_FIRST))
     keyed = gapless_key(firsts, [_FIRST], key, start=start)
     cols = [key, *members] if first else [*members, key]
     return keyed.select(*cols)

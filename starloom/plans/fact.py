@@ -94,14 +94,19 @@ def fact_parts(
     return parts
 
 
-def build_fact(tables: Mapping[str, DataFrame], null_safe: bool = True) -> DataFrame:
+def build_fact(tables: Mapping[str, DataFrame], null_safe: bool = True, tasks: int | None = None) -> DataFrame:
     """The fact table: 14 label columns, one row per matching combination.
 
+    ``tasks`` deals the patients out to that many tasks before the joins.  The
+    fact is far larger than its inputs, by whose size Spark would choose.
+
     The inputs join in :data:`FACT_JOIN_ORDER`, smallest per-patient count
     first, so intermediate results never outgrow the fact.
     """
     parts = fact_parts(tables, null_safe)
     result = parts[FACT_JOIN_ORDER[0]]
+    if tasks:
+        result = result.repartition(tasks, PATIENT_KEY)
     for name in FACT_JOIN_ORDER[1:]:
         result = inner_join(result, parts[name], PATIENT_KEY, null_safe=null_safe)
     return result.select(*FACT_COLUMNS)
@@ -143,6 +148,8 @@ _BUCKET = "__sl_bucket"
 _SHARES = "__sl_shares"
 # Enough doublings to split any long-range count down to one row per share.
 _MAX_DOUBLINGS = 64
+# Fact rows that one partition of the joins holds, about.
+_ROWS_PER_PARTITION = 1_000_000
 
 
 def _shares(counts: list, target: int):
@@ -208,7 +215,7 @@ def salted_fact(
     images x labs x enrolments); each input gets a number of shares along its
     axis so that one grid cell holds at most about ``rows_per_task``
     combinations.  A row takes a coordinate on its own axis from a hash of
-    its values and is copied to every cell with that coordinate, so each
+    its values and its place and is copied to every cell with that coordinate, so each
     combination is produced in exactly one cell.  Cells are joined on
     (patient, cell), spreading the patient over as many tasks as its size
     needs; ordinary patients keep one cell and no copies.
@@ -216,21 +223,28 @@ def salted_fact(
     The heavy-patient plan has at most ``total_rows / rows_per_task`` rows.
     It is broadcast only when counted within ``broadcast_limit`` rows and is
     shuffle-joined beyond that.  With no heavy patient, the plain plan of
-    :func:`build_fact` runs unchanged.
+    :func:`build_fact` runs.  Either way the joins run in as many tasks as the
+    number of fact rows asks for.
     """
     heavy = heavy_patients(tables, rows_per_task, null_safe).select(
         F.col(PATIENT_KEY).alias(_HOT), F.col("shares").alias(_SHARES)
     )
-    n_heavy = heavy.count()
+    sizes = fanout_by_patient(tables, null_safe).agg(
+        F.coalesce(F.sum(F.col("fact_rows").cast("double")), F.lit(0.0)).alias("all"),
+        F.count_if(F.col("fact_rows") > rows_per_task).alias("heavy"),
+    ).first()
+    tasks = max(heavy.sparkSession.sparkContext.defaultParallelism, int(sizes["all"] / _ROWS_PER_PARTITION) + 1)
+    n_heavy = sizes["heavy"]
     if n_heavy == 0:
-        return build_fact(tables, null_safe)
+        return build_fact(tables, null_safe, tasks)
     if n_heavy <= broadcast_limit:
         heavy = F.broadcast(heavy)
     parts = fact_parts(tables, null_safe)
     cells = {}
     for axis, name in enumerate(FACT_JOIN_ORDER):
         part = parts[name]
-        tagged = part.join(
+        # Rows that are alike differ in their place, so they spread as well.
+        tagged = part.withColumn("__sl_place", F.monotonically_increasing_id()).join(
             heavy,
             F.col(PATIENT_KEY).eqNullSafe(F.col(_HOT))
             if null_safe
@@ -247,7 +261,7 @@ def salted_fact(
                 out = out * share_counts[k]
             return out
 
-        coordinate = F.pmod(F.xxhash64(*[F.col(c) for c in part.columns]), shares[axis])
+        coordinate = F.pmod(F.xxhash64("__sl_place", *part.columns), shares[axis])
         copies = tagged.select(
             *part.columns, shares.alias(_SHARES), (coordinate * stride(axis, shares)).alias(_BUCKET)
         )
@@ -267,7 +281,7 @@ def salted_fact(
                 (F.col(_BUCKET) + F.col("__sl_digit") * stride(j, F.col(_SHARES))).alias(_BUCKET),
             )
         cells[name] = copies.select(*part.columns, _BUCKET)
-    result = cells[FACT_JOIN_ORDER[0]]
+    result = cells[FACT_JOIN_ORDER[0]].repartition(tasks, PATIENT_KEY, _BUCKET)
     for name in FACT_JOIN_ORDER[1:]:
         right = cells[name].withColumnsRenamed({PATIENT_KEY: "__sl_pid", _BUCKET: "__sl_cell"})
         key_match = (

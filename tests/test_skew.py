@@ -79,3 +79,20 @@ def test_hot_patient_spreads_over_tasks(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_many_equal_patient_rows_spread_over_tasks(spark):
+    """One patient, made up for the test, whose row was delivered 400 times."""
+    from starloom.plans.hospital import TABLE_COLUMNS
+
+    counts = {"patients": 400, "medical_records": 4, "imaging_results": 4, "lab_results": 8, "trial_participants": 1, "clinical_trials": 1}
+    tables = {
+        name: spark.createDataFrame(
+            [tuple("same" for _ in TABLE_COLUMNS[name])] * n, ", ".join(f"{c} string" for c in TABLE_COLUMNS[name])
+        )
+        for name, n in counts.items()
+    }
+    made = salted_fact(tables, rows_per_task=500)
+    per_task = [r["count"] for r in made.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400 * 4 * 4 * 8
+    assert len(per_task) > 1 and max(per_task) < 0.6 * sum(per_task)
