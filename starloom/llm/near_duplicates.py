@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 BANDS, BAND_SIZE = 24, 5
 #: Texts of a bucket that one block holds.
 BLOCK = 512
+#: Arrivals that are drawn at once, about.
+_DRAWS = 1 << 18
 #: Rows that one verification group holds, about.
 GROUP_ROWS = 2000
 
@@ -65,17 +67,24 @@ def signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, n_docs:
     """
     time = np.full(n_docs * m, np.inf)
     winner = np.zeros(n_docs * m, dtype=np.uint64)
-    clock, state = np.zeros(len(element)), element.copy()
+    clock, drawn, more = np.zeros(len(element)), 0, 1
     live = np.arange(len(element))
     while len(live):
-        state[live] = draw = mix(state[live] + np.uint64(0x9E3779B97F4A7C15))
-        clock[live] -= np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53) / weight[live]
-        register = doc[live] * m + (mix(draw) % np.uint64(m)).astype(np.int64)
-        np.minimum.at(time, register, clock[live])
-        first = clock[live] == time[register]
-        winner[register[first]] = element[live[first]]
+        # Elements of short texts have many arrivals to go, so later turns draw several at once.
+        turns = np.arange(drawn + 1, drawn + more + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        draws = mix(element[live, None] + turns)
+        gaps = -np.log(((draws >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53) / weight[live, None]
+        gaps[:, 0] += clock[live]
+        arrivals = np.cumsum(gaps, axis=1)
+        clock[live] = arrivals[:, -1]
+        register = doc[live, None] * m + (mix(draws) % np.uint64(m)).astype(np.int64)
+        np.minimum.at(time, register, arrivals)
+        first = arrivals == time[register]
+        winner[register[first]] = np.broadcast_to(element[live, None], register.shape)[first]
         latest = time.reshape(n_docs, m).max(axis=1)
         live = live[clock[live] < latest[doc[live]]]
+        drawn += more
+        more = max(1, min(drawn, _DRAWS // max(1, len(live))))
     return winner.reshape(n_docs, m)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Bytes of text that are worked on at once.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 #: Everything in ASCII but letters: words are then runs of letters and of all beyond ASCII.
 NOT_LETTERS = bytes([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
