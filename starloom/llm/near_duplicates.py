@@ -67,12 +67,13 @@ def signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, n_docs:
     """
     time = np.full(n_docs * m, np.inf)
     winner = np.zeros(n_docs * m, dtype=np.uint64)
-    clock, drawn, more = np.zeros(len(element)), 0, 1
+    # Mixed first, so that names in a regular order do not share their draws.
+    origin, clock, drawn, more = mix(element), np.zeros(len(element)), 0, 1
     live = np.arange(len(element))
     while len(live):
         # Elements of short texts have many arrivals to go, so later turns draw several at once.
         turns = np.arange(drawn + 1, drawn + more + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        draws = mix(element[live, None] + turns)
+        draws = mix(origin[live, None] + turns)
         gaps = -np.log(((draws >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53) / weight[live, None]
         gaps[:, 0] += clock[live]
         arrivals = np.cumsum(gaps, axis=1)
