@@ -26,8 +26,8 @@ def _round_trip(
     partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
     path = out or new_work_dir(spark, f"{table}-{fmt}")
-    write_table(read_raw_table(spark, root, table), path, fmt, compression, partition_by)
-    return read_back(spark, path, fmt, raw_schema(table))
+    write_table(read_raw_table(spark, root, table), path, fmt, compression, partition_by, mark_empty=True)
+    return read_back(spark, path, fmt, raw_schema(table), marked=partition_by)
 
 
 def sink_csv_gzip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -49,7 +49,8 @@ def sink_partition_keys(spark: SparkSession, root: str, out: str | None = None)
     """Lab results written as Parquet in one folder per test_name, then read back.
 
     The hot test name gets its own folder like any other; case and space
-    variants are separate folders and ``NULL`` goes to the default partition.
+    variants are separate folders, ``NULL`` goes to the default partition and
+    ``''`` to a marked folder of its own.
     Partition values are read back as text under the declared schema.
     """
     return _round_trip(spark, root, "lab_results", "parquet", "snappy", out, ("test_name",))

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.sources.csv import EXTRACT_DIALECT, CsvDialect
@@ -46,6 +47,21 @@ def reader_options(fmt: str, dialect: CsvDialect = EXTRACT_DIALECT) -> dict[str,
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+# Folder names cannot tell these texts from NULL: '' and the name of NULL's own folder.
+_LIKE_NULL = "(__HIVE_DEFAULT_PARTITION__)?"
+
+
+def _folder_value(column: str) -> Column:
+    """Put a backslash before texts that a folder would turn into NULL, and before such marked texts."""
+    value = F.col(column)
+    return F.when(value.rlike(rf"\A\\*{_LIKE_NULL}\z"), F.concat(F.lit("\\"), value)).otherwise(value)
+
+
+def _from_folder_value(column: str) -> Column:
+    value = F.col(column)
+    return F.when(value.rlike(rf"\A\\+{_LIKE_NULL}\z"), F.expr(f"substring(`{column.replace('`', '``')}`, 2)")).otherwise(value)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -54,12 +70,18 @@ def write_table(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
     dialect: CsvDialect = EXTRACT_DIALECT,
+    mark_empty: bool = False,
 ) -> None:
     """Write ``df`` under ``path`` in ``fmt``.
 
     ``partition_by`` lays rows out in one folder level per column (Hive
-    style); ``NULL`` values go to the default partition folder.
+    style); ``NULL`` values go to the default partition folder, and so does
+    ``''`` unless ``mark_empty`` is set.  Then ``''`` gets a folder of its own,
+    named by a backslash, which :func:`read_back` undoes when given the columns.
     """
+    if mark_empty:
+        texts = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
+        df = df.withColumns({c: _folder_value(c) for c in texts})
     writer = df.write.mode(mode).format(fmt).options(**writer_options(fmt, compression, dialect))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -84,11 +106,16 @@ def read_back(
     fmt: str,
     schema: T.StructType,
     dialect: CsvDialect = EXTRACT_DIALECT,
+    marked: Sequence[str] = (),
 ) -> DataFrame:
     """Read a written table with its declared schema, columns in schema order.
 
     Partition columns named in ``schema`` take their declared type, so
     partition values come back as text rather than inferred numbers.
+    ``marked`` names the partition columns of a write with ``mark_empty``.
     """
     df = spark.read.format(fmt).options(**reader_options(fmt, dialect)).schema(schema).load(path)
+    texts = [c for c in marked if isinstance(schema[c].dataType, T.StringType)]
+    if texts:
+        df = df.withColumns({c: _from_folder_value(c) for c in texts})
     return df.select(*schema.fieldNames())

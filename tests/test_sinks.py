@@ -81,6 +81,17 @@ def test_partitioned_write_reads_back_text(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
+def test_partition_folders_keep_empty_text_apart_from_null(spark, tmp_path):
+    # Made-up labels, each of which a plain folder name could confuse with NULL or with a mark.
+    labels = ["", None, "\\", "\\\\", "__HIVE_DEFAULT_PARTITION__", "\\__HIVE_DEFAULT_PARTITION__", "\\x", "\n", " "]
+    rows = [(str(i), lbl) for i, lbl in enumerate(labels)]
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("label", T.StringType())])
+    path = str(tmp_path / "parts")
+    write_table(spark.createDataFrame(rows, schema), path, "parquet", partition_by=("label",), mark_empty=True)
+    back = read_back(spark, path, "parquet", schema, marked=("label",))
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_publish_registers_every_format_and_rerun_keeps_one_copy(spark, odd, tmp_path):
     root = str(tmp_path / "out")
     for _ in range(2):
