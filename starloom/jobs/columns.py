@@ -84,8 +84,8 @@ def approx_dimension_cardinality(
     """Estimated member count of each of the seven dimensions, without building them.
 
     Each member combination is reduced to a 64-bit hash (``xxhash64``, in
-    generated code; ``NULL`` hashes to its own value in every position, so a
-    ``NULL`` member counts like any other), and the hashes feed a DataSketches
+    generated code; a flag for each ``NULL`` is hashed too, so a ``NULL``
+    member counts like any other), and the hashes feed a DataSketches
     HLL sketch (``hll_sketch_agg``) of ``2**lg_config_k`` buckets: constant
     work per row, relative error about ``1.04 / sqrt(2**lg_config_k)`` (0.8%
     at the default).  Dimensions sharing a source are sketched in one scan of
@@ -99,7 +99,7 @@ def approx_dimension_cardinality(
     parts = []
     for source, specs in by_source.items():
         aggs = [
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*spec.members), lg_config_k)).alias(spec.name)
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*spec.members, *[F.isnull(c) for c in spec.members]), lg_config_k)).alias(spec.name)
             for spec in specs
         ]
         row = tables[source].agg(*aggs)

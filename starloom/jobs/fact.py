@@ -20,7 +20,7 @@ from starloom.jobs.dimensions import (
     PARTICIPANT_STATUS_DIMENSION_SQL,
     TEST_TYPE_DIMENSION_SQL,
 )
-from starloom.plans.fact import build_fact, fanout_by_patient, join_chain, salted_fact
+from starloom.plans.fact import fanout_by_patient, join_chain, salted_fact
 from starloom.plans.hospital import DIMENSION_BY_NAME, FACT_COLUMNS
 from starloom.sources.tables import read_raw_table, read_raw_tables
 
@@ -111,7 +111,7 @@ def fact_with_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
     # Numbering a dimension runs Spark jobs; the four run side by side.
     with ThreadPoolExecutor(max_workers=len(labels)) as pool:
         keyed = dict(tables) | dict(zip(labels, pool.map(with_key, labels)))
-    fact = build_fact(keyed)
+    fact = salted_fact(keyed, counted=tables)
     renames = {
         "diagnosis": "diagnosis_id",
         "imaging_type": "imaging_type_id",

@@ -26,6 +26,8 @@ from starloom.plans.hospital import (
 )
 
 _MEMBER = "__sl_member"
+# Members of a dimension that is sent to every task, at most.
+BROADCAST_MEMBERS = 100_000
 
 
 def build_dimension(
@@ -117,8 +119,14 @@ def trial_key_map(
 def attach_key(
     df: DataFrame, dimension: DataFrame, label: str, key: str
 ) -> DataFrame:
-    """Replace ``label`` in ``df`` by the dimension key of its exact text (NULL to NULL)."""
+    """Replace ``label`` in ``df`` by the dimension key of its exact text (NULL to NULL).
+
+    A dimension counted within :data:`BROADCAST_MEMBERS` goes to every task, so
+    ``df`` is not shuffled and a frequent label does not gather its rows.
+    """
     renamed = dimension.select(F.col(label), F.col(key))
+    if renamed.limit(BROADCAST_MEMBERS + 1).count() <= BROADCAST_MEMBERS:
+        renamed = F.broadcast(renamed)
     joined = inner_join(df, renamed, label, null_safe=True)
     cols = [key if c == label else c for c in df.columns]
     return joined.select(*cols)

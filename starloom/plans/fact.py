@@ -12,19 +12,22 @@ that join never multiplies), and only the columns the fact keeps are read.
 
 Skew: the fact grows as a per-patient product, and adaptive skew handling
 only sees shuffle input sizes, so a patient whose combinations are too many
-for one task is split by :func:`salted_fact`: that patient's combinations are
+for one task is split by :func:`split_join`: that patient's combinations are
 cut into a grid of cells, each input spread along its own axis, and every
 combination is still produced exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import inner_join
+from starloom.functions.columns import null_safe_equal
+from starloom.operators.joins import inner_join, suffix_clashes
 from starloom.plans.hospital import (
     FACT_COLUMNS,
     FACT_JOIN_ORDER,
@@ -53,6 +56,9 @@ CHAIN_STEPS: tuple[tuple[str, str], ...] = (
     ("clinical_trials", TRIAL_KEY),
 )
 
+# Combinations of one patient that one task may produce, about.
+ROWS_PER_TASK = 5_000_000
+
 
 def business(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The six inputs cut to their business columns (arrival columns dropped)."""
@@ -60,7 +66,10 @@ def business(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def join_chain(
-    tables: Mapping[str, DataFrame], steps: int = len(CHAIN_STEPS), null_safe: bool = True
+    tables: Mapping[str, DataFrame],
+    steps: int = len(CHAIN_STEPS),
+    null_safe: bool = True,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """The first ``steps`` joins of the fact chain, with every business column.
 
@@ -68,13 +77,21 @@ def join_chain(
     results, lab results and trial enrolments on ``patient_id`` and then the
     trial registry on ``trial_id``.  Clashing non-key names get ``_x`` and
     ``_y`` (the two ``result_id`` columns).  This is the wide, unpruned form
-    of the fact, for inspecting each step.
+    of the fact, for inspecting each step.  Enrolments meet the registry before
+    they multiply, and patients with many combinations are split as in
+    :func:`split_join`.
     """
     inputs = business(tables)
-    result = inputs["medical_records"]
-    for right, key in CHAIN_STEPS[:steps]:
-        result = inner_join(result, inputs[right], key, null_safe=null_safe)
-    return result
+    parts = {t: inputs[t] for t in PATIENT_CHAIN[: steps + 1]}
+    if "lab_results" in parts:
+        parts["imaging_results"], parts["lab_results"] = suffix_clashes(
+            parts["imaging_results"], parts["lab_results"], PATIENT_KEY
+        )
+    if steps == len(CHAIN_STEPS):
+        parts["trial_participants"] = inner_join(
+            parts["trial_participants"], inputs["clinical_trials"], TRIAL_KEY, null_safe=null_safe
+        )
+    return split_join(list(parts.values()), null_safe=null_safe, rows_per_task=rows_per_task)
 
 
 def fact_parts(
@@ -94,22 +111,21 @@ def fact_parts(
     return parts
 
 
-def build_fact(tables: Mapping[str, DataFrame], null_safe: bool = True, tasks: int | None = None) -> DataFrame:
+def _join_all(parts: Sequence[DataFrame], null_safe: bool) -> DataFrame:
+    return reduce(lambda left, right: inner_join(left, right, PATIENT_KEY, null_safe=null_safe), parts)
+
+
+def build_fact(tables: Mapping[str, DataFrame], null_safe: bool = True) -> DataFrame:
     """The fact table: 14 label columns, one row per matching combination.
 
-    ``tasks`` deals the patients out to that many tasks before the joins.  The
-    fact is far larger than its inputs, by whose size Spark would choose.
+    One plan that runs no job of its own, so it also serves streams; a patient
+    with very many combinations stays in one task (see :func:`salted_fact`).
 
     The inputs join in :data:`FACT_JOIN_ORDER`, smallest per-patient count
     first, so intermediate results never outgrow the fact.
     """
     parts = fact_parts(tables, null_safe)
-    result = parts[FACT_JOIN_ORDER[0]]
-    if tasks:
-        result = result.repartition(tasks, PATIENT_KEY)
-    for name in FACT_JOIN_ORDER[1:]:
-        result = inner_join(result, parts[name], PATIENT_KEY, null_safe=null_safe)
-    return result.select(*FACT_COLUMNS)
+    return _join_all([parts[t] for t in FACT_JOIN_ORDER], null_safe).select(*FACT_COLUMNS)
 
 
 def fanout_by_patient(tables: Mapping[str, DataFrame], null_safe: bool = True) -> DataFrame:
@@ -143,6 +159,7 @@ def fanout_by_patient(tables: Mapping[str, DataFrame], null_safe: bool = True) -
     return filled.withColumn("fact_rows", product)
 
 
+_KEY = "__sl_key"
 _HOT = "__sl_hot"
 _BUCKET = "__sl_bucket"
 _SHARES = "__sl_shares"
@@ -187,6 +204,20 @@ def _shares(counts: list, target: int):
     return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_DOUBLINGS)), init, step)
 
 
+def _combinations(parts: Sequence[DataFrame], null_safe: bool) -> DataFrame:
+    """Per patient that all ``parts`` know: ``counts``, its rows in each, and ``fact_rows``, their product."""
+    counts = [p.groupBy(PATIENT_KEY).agg(F.count(F.lit(1)).alias(f"n{i}")) for i, p in enumerate(parts)]
+    each = [F.col(f"n{i}") for i in range(len(parts))]
+    product = reduce(mul, [n.cast("double") for n in each])
+    return _join_all(counts, null_safe).select(PATIENT_KEY, F.array(*each).alias("counts"), product.alias("fact_rows"))
+
+
+def _with_shares(combinations: DataFrame, n_parts: int, rows_per_task: int) -> DataFrame:
+    counts = [F.col("counts")[i] for i in range(n_parts)]
+    heavy = combinations.filter(F.col("fact_rows") > rows_per_task)
+    return heavy.select(PATIENT_KEY, "fact_rows", _shares(counts, rows_per_task).alias("shares"))
+
+
 def heavy_patients(
     tables: Mapping[str, DataFrame], rows_per_task: int, null_safe: bool = True
 ) -> DataFrame:
@@ -197,98 +228,101 @@ def heavy_patients(
     rows per share is at most ``rows_per_task`` unless an input cannot be cut
     further (one row per share).
     """
-    fanout = fanout_by_patient(tables, null_safe).filter(F.col("fact_rows") > rows_per_task)
-    counts = [F.col(COUNT_COLUMNS[t]) for t in FACT_JOIN_ORDER]
-    return fanout.select(PATIENT_KEY, "fact_rows", _shares(counts, rows_per_task).alias("shares"))
+    parts = fact_parts(tables, null_safe)
+    found = _combinations([parts[t] for t in FACT_JOIN_ORDER], null_safe)
+    return _with_shares(found, len(FACT_JOIN_ORDER), rows_per_task)
 
 
-def salted_fact(
-    tables: Mapping[str, DataFrame],
-    rows_per_task: int = 5_000_000,
-    broadcast_limit: int = 100_000,
+def _cells(part: DataFrame, axis: int, axes: int, heavy: DataFrame, null_safe: bool) -> DataFrame:
+    """``part`` with a cell number; rows of heavy patients are copied to every cell they belong to."""
+    # Rows that are alike differ in their place, so they spread as well.
+    tagged = part.withColumn("__sl_place", F.monotonically_increasing_id()).join(
+        heavy, null_safe_equal(F.col(PATIENT_KEY), F.col(_HOT), null_safe), "left"
+    )
+    shares = F.coalesce(F.col(_SHARES), F.array(*[F.lit(1).cast("long")] * axes))
+
+    def stride(j: int, share_counts):
+        # Cells are numbered in mixed radix over the axes, axis 0 lowest.
+        return reduce(mul, [share_counts[k] for k in range(j)], F.lit(1).cast("long"))
+
+    coordinate = F.pmod(F.xxhash64("__sl_place", *part.columns), shares[axis])
+    copies = tagged.select(*part.columns, shares.alias(_SHARES), (coordinate * stride(axis, shares)).alias(_BUCKET))
+    # A row goes to every cell with its coordinate on its own axis: one
+    # explode per other axis, each over that axis's share count only.
+    for j in range(axes):
+        if j == axis:
+            continue
+        digits = F.explode(F.sequence(F.lit(0).cast("long"), F.col(_SHARES)[j] - 1))
+        copies = copies.select(*part.columns, _SHARES, _BUCKET, digits.alias("__sl_digit")).select(
+            *part.columns, _SHARES, (F.col(_BUCKET) + F.col("__sl_digit") * stride(j, F.col(_SHARES))).alias(_BUCKET)
+        )
+    return copies.select(*part.columns, _BUCKET)
+
+
+def split_join(
+    parts: Sequence[DataFrame],
     null_safe: bool = True,
+    rows_per_task: int = ROWS_PER_TASK,
+    broadcast_limit: int = 100_000,
+    counted: Sequence[DataFrame] | None = None,
 ) -> DataFrame:
-    """The fact table with heavy patients spread over many tasks.
+    """Inner join of all ``parts`` on ``patient_id``, heavy patients spread over many tasks.
 
     A patient is heavy when its combination count exceeds ``rows_per_task``.
-    Its combinations form a five-dimensional grid (records x patient rows x
-    images x labs x enrolments); each input gets a number of shares along its
-    axis so that one grid cell holds at most about ``rows_per_task``
-    combinations.  A row takes a coordinate on its own axis from a hash of
-    its values and its place and is copied to every cell with that coordinate, so each
-    combination is produced in exactly one cell.  Cells are joined on
-    (patient, cell), spreading the patient over as many tasks as its size
-    needs; ordinary patients keep one cell and no copies.
+    Its combinations form a grid with one axis per part; each part gets a
+    number of shares along its axis so that one grid cell holds at most about
+    ``rows_per_task`` combinations.  A row takes a coordinate on its own axis
+    from a hash of its values and its place and is copied to every cell with
+    that coordinate, so each combination is produced in exactly one cell.
+    Cells are joined on (patient, cell), spreading the patient over as many
+    tasks as its size needs; ordinary patients keep one cell and no copies.
 
     The heavy-patient plan has at most ``total_rows / rows_per_task`` rows.
     It is broadcast only when counted within ``broadcast_limit`` rows and is
-    shuffle-joined beyond that.  With no heavy patient, the plain plan of
-    :func:`build_fact` runs.  Either way the joins run in as many tasks as the
-    number of fact rows asks for.
+    shuffle-joined beyond that.  The joins run in as many tasks as the number
+    of combinations asks for, since Spark would choose by the far smaller
+    inputs.
+
+    Column names other than the key must differ between parts.  ``counted``
+    may name cheaper tables with the same number of rows per patient.
     """
-    heavy = heavy_patients(tables, rows_per_task, null_safe).select(
-        F.col(PATIENT_KEY).alias(_HOT), F.col("shares").alias(_SHARES)
-    )
-    sizes = fanout_by_patient(tables, null_safe).agg(
-        F.coalesce(F.sum(F.col("fact_rows").cast("double")), F.lit(0.0)).alias("all"),
+    found = _combinations(counted or parts, null_safe)
+    sizes = found.agg(
+        F.coalesce(F.sum("fact_rows"), F.lit(0.0)).alias("all"),
         F.count_if(F.col("fact_rows") > rows_per_task).alias("heavy"),
     ).first()
-    tasks = max(heavy.sparkSession.sparkContext.defaultParallelism, int(sizes["all"] / _ROWS_PER_PARTITION) + 1)
-    n_heavy = sizes["heavy"]
-    if n_heavy == 0:
-        return build_fact(tables, null_safe, tasks)
-    if n_heavy <= broadcast_limit:
-        heavy = F.broadcast(heavy)
+    tasks = max(found.sparkSession.sparkContext.defaultParallelism, int(sizes["all"] / _ROWS_PER_PARTITION) + 1)
+    columns = [*parts[0].columns, *[c for part in parts[1:] for c in part.columns if c != PATIENT_KEY]]
+    on = [_KEY]
+    if sizes["heavy"]:
+        heavy = _with_shares(found, len(parts), rows_per_task).select(F.col(PATIENT_KEY).alias(_HOT), F.col("shares").alias(_SHARES))
+        if sizes["heavy"] <= broadcast_limit:
+            heavy = F.broadcast(heavy)
+        parts = [_cells(part, axis, len(parts), heavy, null_safe) for axis, part in enumerate(parts)]
+        on = [_KEY, _BUCKET]
+    # One plain column to join on, which tells NULL from every text: the joins
+    # then keep the partitioning, and its number of tasks, that is set here.
+    key = F.concat(F.lit("="), F.col(PATIENT_KEY))
+    first, *others = [part.withColumn(_KEY, F.coalesce(key, F.lit("")) if null_safe else key) for part in parts]
+    result = first.repartition(tasks, *on)
+    for other in others:
+        result = result.join(other.drop(PATIENT_KEY), on)
+    return result.select(*columns)
+
+
+def salted_fact(
+    tables: Mapping[str, DataFrame],
+    rows_per_task: int = ROWS_PER_TASK,
+    null_safe: bool = True,
+    counted: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """The fact table with heavy patients spread over many tasks (see :func:`split_join`).
+
+    ``counted`` may give the tables from which ``tables`` were derived row by
+    row, so that counting does not repeat the derivation.
+    """
     parts = fact_parts(tables, null_safe)
-    cells = {}
-    for axis, name in enumerate(FACT_JOIN_ORDER):
-        part = parts[name]
-        # Rows that are alike differ in their place, so they spread as well.
-        tagged = part.withColumn("__sl_place", F.monotonically_increasing_id()).join(
-            heavy,
-            F.col(PATIENT_KEY).eqNullSafe(F.col(_HOT))
-            if null_safe
-            else F.col(PATIENT_KEY) == F.col(_HOT),
-            "left",
-        )
-        axes = len(FACT_JOIN_ORDER)
-        shares = F.coalesce(F.col(_SHARES), F.array(*[F.lit(1).cast("long")] * axes))
-
-        def stride(j: int, share_counts):
-            # Cells are numbered in mixed radix over the axes, axis 0 lowest.
-            out = F.lit(1).cast("long")
-            for k in range(j):
-                out = out * share_counts[k]
-            return out
-
-        coordinate = F.pmod(F.xxhash64("__sl_place", *part.columns), shares[axis])
-        copies = tagged.select(
-            *part.columns, shares.alias(_SHARES), (coordinate * stride(axis, shares)).alias(_BUCKET)
-        )
-        # A row goes to every cell with its coordinate on its own axis: one
-        # explode per other axis, each over that axis's share count only.
-        for j in range(axes):
-            if j == axis:
-                continue
-            copies = copies.select(
-                *part.columns,
-                _SHARES,
-                _BUCKET,
-                F.explode(F.sequence(F.lit(0).cast("long"), F.col(_SHARES)[j] - 1)).alias("__sl_digit"),
-            ).select(
-                *part.columns,
-                _SHARES,
-                (F.col(_BUCKET) + F.col("__sl_digit") * stride(j, F.col(_SHARES))).alias(_BUCKET),
-            )
-        cells[name] = copies.select(*part.columns, _BUCKET)
-    result = cells[FACT_JOIN_ORDER[0]].repartition(tasks, PATIENT_KEY, _BUCKET)
-    for name in FACT_JOIN_ORDER[1:]:
-        right = cells[name].withColumnsRenamed({PATIENT_KEY: "__sl_pid", _BUCKET: "__sl_cell"})
-        key_match = (
-            F.col(PATIENT_KEY).eqNullSafe(F.col("__sl_pid"))
-            if null_safe
-            else F.col(PATIENT_KEY) == F.col("__sl_pid")
-        )
-        result = result.join(right, key_match & (F.col(_BUCKET) == F.col("__sl_cell")), "inner")
-        result = result.drop("__sl_pid", "__sl_cell")
-    return result.select(*FACT_COLUMNS)
+    sizes = fact_parts(counted, null_safe) if counted else parts
+    order = FACT_JOIN_ORDER
+    joined = split_join([parts[t] for t in order], null_safe, rows_per_task, counted=[sizes[t] for t in order])
+    return joined.select(*FACT_COLUMNS)

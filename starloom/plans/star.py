@@ -121,6 +121,7 @@ def publish_star(
     tables: Sequence[str] | None = None,
     raw_root: str | None = None,
     parallelism: int = 8,
+    partition_by: Mapping[str, Sequence[str]] | None = None,
 ) -> list[Published]:
     """Run the whole job and return what was written and registered.
 
@@ -129,12 +130,13 @@ def publish_star(
     tables (all eight by default); publishing only ``patient_dimension``
     gives the single-table delivery of :func:`publish_patient_dimension`.
     Up to ``parallelism`` tables are built and written at once.
+    ``partition_by`` names the partition columns of tables that have some.
     """
     raw = stage_raw_tables(spark, input_root, raw_root or f"{output_root.rstrip('/')}/_raw")
     star = star_builders(raw, CSV_ARRIVAL_ORDER)
     chosen = {name: star[name] for name in (tables or star.keys())}
     return publish(
-        spark, chosen, output_root, formats=formats, database=database, parallelism=parallelism
+        spark, chosen, output_root, formats=formats, database=database, partition_by=partition_by, parallelism=parallelism
     )
 
 
@@ -168,6 +170,7 @@ def refresh_star(
     output_root: str,
     database: str = "hospital",
     formats: Sequence[str] = FORMATS,
+    partition_by: Mapping[str, Sequence[str]] | None = None,
 ) -> list[Published]:
     """Append newly landed extract files to the raw tables, then rebuild and republish the star.
 
@@ -178,4 +181,4 @@ def refresh_star(
     """
     raw = ingest_tables(spark, landing_root, raw_root, checkpoint_root)
     star = star_builders(raw, CSV_ARRIVAL_ORDER)
-    return publish(spark, star, output_root, formats=formats, database=database)
+    return publish(spark, star, output_root, formats=formats, database=database, partition_by=partition_by)

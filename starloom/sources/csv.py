@@ -52,7 +52,7 @@ class CsvDialect:
     quote: str = '"'
     escape: str = '"'
     header: bool = True
-    empty_is_null: bool = True
+    keep_empty: bool = True
     encoding: str = "UTF-8"
 
     def read_options(self) -> dict[str, str]:
@@ -62,7 +62,7 @@ class CsvDialect:
             "quote": self.quote,
             "escape": self.escape,
             "multiLine": "true",
-            "nullValue": NULL_SENTINEL if self.empty_is_null else "",
+            "nullValue": NULL_SENTINEL if self.keep_empty else "",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "encoding": self.encoding,

@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from starloom.sinks.files import read_back, write_table
+from starloom.sinks.files import FORMATS, read_back, write_table
 from starloom.sinks.publish import append_with_new_columns, publish, register_table, row_counts
 
 SCHEMA = T.StructType(
@@ -128,3 +128,14 @@ def test_append_refuses_a_table_stored_elsewhere(spark, tmp_path):
     append_with_new_columns(spark, first, "apptest2", "t", str(tmp_path / "one"), database_location=str(tmp_path / "db"))
     with pytest.raises(ValueError):
         append_with_new_columns(spark, first, "apptest2", "t", str(tmp_path / "two"))
+
+
+def test_failed_rebuild_leaves_published_rows_readable(spark, tmp_path):
+    old = spark.range(5).selectExpr("cast(id as string) AS a")
+    publish(spark, {"kept": old, "other": old}, str(tmp_path), database="rebuild_test")
+    failing = spark.range(9).selectExpr("if(id = 8, raise_error('made to fail'), cast(id as string)) AS a")
+    with pytest.raises(Exception, match="made to fail"):
+        publish(spark, {"kept": old.limit(1), "other": failing}, str(tmp_path), database="rebuild_test")
+    for fmt in FORMATS:
+        for table in ("kept", "other"):
+            assert spark.table(f"rebuild_test.{table}_{fmt}").count() == 5

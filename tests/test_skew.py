@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sql_oracle import oracle_for, rows, sql_rows
 from starloom.jobs.fact import FACT_TABLE_SQL
-from starloom.plans.fact import build_fact, heavy_patients, salted_fact
+from starloom.plans.fact import build_fact, heavy_patients, join_chain, salted_fact
 from starloom.plans.hospital import FACT_JOIN_ORDER, TABLE_COLUMNS, raw_schema
 from starloom.sources.tables import read_raw_tables
 
@@ -96,3 +96,26 @@ def test_many_equal_patient_rows_spread_over_tasks(spark):
     per_task = [r["count"] for r in made.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 400 * 4 * 4 * 8
     assert len(per_task) > 1 and max(per_task) < 0.6 * sum(per_task)
+
+
+def test_wide_joins_split_a_hot_patient_too(spark):
+    tables = hot_tables(spark)
+    for steps in (2, 5):
+        plain, split = join_chain(tables, steps), join_chain(tables, steps, rows_per_task=100)
+        assert split.columns == plain.columns
+        assert split.exceptAll(plain).isEmpty() and split.count() == plain.count()
+        hot = split.filter("patient_id = 'H'").groupBy(F.spark_partition_id()).count()
+        assert hot.count() > 1
+
+
+def test_fact_runs_in_the_planned_tasks_when_nothing_is_broadcast(spark):
+    tables = hot_tables(spark)
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"}
+    saved = {k: spark.conf.get(k) for k in changed}
+    for k, v in changed.items():
+        spark.conf.set(k, v)
+    try:
+        assert salted_fact(tables).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
