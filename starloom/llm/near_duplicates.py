@@ -1,11 +1,12 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
-A text is a weighted set of five-word shingles.  In each signature register the
-smallest arrival of a Poisson process wins, whose rate is the shingle's weight;
-two texts agree in a register with the probability of their probability Jaccard
-similarity.  Texts that agree in all registers of a band meet in a bucket.
-There the Jaccard similarity of their shingle sets is computed in full, and
-texts at or above the threshold are linked; a class is a connected component.
+A text is a set of five-word shingles.  In each signature register the smallest
+arrival of a Poisson process wins, whose rate is the shingle's weight.  Here all
+shingles weigh the same, however often a text repeats them, so two texts agree
+in a register with the probability of their Jaccard similarity.  Texts that
+agree in all registers of a band meet in a bucket.  There the same similarity is
+computed in full, and texts at or above the threshold are linked; a class is a
+connected component.
 
 A bucket of any size is worked on in blocks, so a large group of copies neither
 gathers in one task nor is written out as pairs.
@@ -92,9 +93,8 @@ def signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, n_docs:
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, j, part in text_slices(batch.column(1)):
-            doc, element, count = shingles(part)
-            # A passage repeated within a text weighs more, but only by its logarithm.
-            found = signatures(doc, element, 1.0 + np.log(count), j - i, BANDS * BAND_SIZE)
+            doc, element, _ = shingles(part)
+            found = signatures(doc, element, np.ones(len(element)), j - i, BANDS * BAND_SIZE)
             keys = np.zeros((j - i, BANDS), dtype=np.uint64)
             for r in range(BAND_SIZE):
                 keys = mix(keys + found[:, r * BANDS : (r + 1) * BANDS])

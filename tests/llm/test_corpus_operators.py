@@ -102,6 +102,19 @@ def test_near_duplicate_classes_match_all_pairs(docs, monkeypatch, block):
     assert as_set(found, "doc_id", "class_id", "class_size") == sorted(want)
 
 
+def test_near_duplicates_repeat_a_passage_any_number_of_times(spark):
+    # Random words made up for the test; the two texts of a pair have the same shingles.
+    rng = random.Random(11)
+    text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    rows = []
+    for i in range(60):
+        start, passage = text(60), text(20)
+        rows += [(2 * i + k, " ".join([start, *[passage] * times])) for k, times in enumerate((2, 200))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(df, "doc_id", "text").collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(120)}
+
+
 def test_probminhash_estimates_weighted_similarity():
     names = np.arange(1, 41, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     a, b = np.r_[np.full(30, 2.0), np.zeros(10)], np.r_[np.zeros(10), np.full(30, 1.0)]
