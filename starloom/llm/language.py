@@ -76,18 +76,19 @@ def _look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def fit_language_model(docs: DataFrame, text: str, lang: str, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from a sample of rows with a language, about ``per_language`` of each.
+    """Learn from a sample of the texts with a language, about ``per_language`` of each.
 
-    The sample is chosen by a hash of the text, so reruns agree.
+    Copies of a text count once.  The sample is chosen by a hash of the text, so
+    reruns agree.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = known.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     languages = sorted(r.lang for r in sizes)
     if not languages:
         return LanguageModel([], np.zeros(0, np.uint64), np.zeros((0, 0)), np.zeros(0, np.uint64), np.zeros((0, 0)))
     steps = 1 << 30
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r.lang, min(steps, int(steps * per_language / r["count"]) + 1))])
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < F.element_at(share, F.col("lang")))
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < F.element_at(share, F.col("lang"))).distinct()
     number = F.create_map(*[F.lit(x) for i, name in enumerate(languages) for x in (name, i)])
     sample = sample.select(F.element_at(number, F.col("lang")).cast("long").alias("lang"), "text")
 

@@ -255,6 +255,16 @@ def test_language_is_learnt_and_backs_off_to_letters(spark):
     assert {r.lang_pred for r in language.identify_language(df, "text", nothing).collect()} == {"und"}
 
 
+def test_language_is_learnt_from_different_texts_not_copies(spark):
+    # Made up for the test: each text has a letter of its own, so it is known only if it was learnt from.
+    text = lambda i: " ".join([chr(0x4E00 + i) * 3] * 5)
+    rows = [(text(i), "one" if i < 60 else "two") for i in range(120)]
+    df = spark.createDataFrame(rows + [(text(119), "two")] * 5000, "text string, lang string")
+    model = language.fit_language_model(df, "text", "lang", per_language=100)
+    found = language.identify_language(df.distinct(), "text", model, keep=["lang"]).collect()
+    assert len(found) == 120 and all(r.lang_pred == r.lang for r in found)
+
+
 def test_toxicity_of_held_out_texts(spark):
     # The insults are stand-ins made up for the test.
     rng = random.Random(4)
