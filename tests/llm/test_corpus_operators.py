@@ -265,6 +265,17 @@ def test_language_is_learnt_from_different_texts_not_copies(spark):
     assert len(found) == 120 and all(r.lang_pred == r.lang for r in found)
 
 
+def test_every_language_is_learnt(spark):
+    # 300 languages made up for the test: one has many texts, the others two each.
+    rng = random.Random(5)
+    speech = [["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(40)] for _ in range(300)]
+    rows = [(" ".join(rng.choices(speech[k], k=50)), f"l{k}") for k in [0] * 500 + [*range(1, 300)] * 3]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    model = language.fit_language_model(df.where("doc_id % 5 <> 0 or doc_id >= 500").where("doc_id < 1098"), "text", "lang")
+    found = language.identify_language(df, "text", model).collect()
+    assert len(model.languages) == 300 and all(r.lang_pred == r.lang for r in found)
+
+
 def test_toxicity_of_held_out_texts(spark):
     # The insults are stand-ins made up for the test.
     rng = random.Random(4)
