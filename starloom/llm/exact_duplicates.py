@@ -4,8 +4,8 @@ Texts are equal when they agree after all ASCII white space is deleted.  What
 earlier batches brought is an immutable snapshot: one row for each distinct
 text, and one binary-fuse filter for each range of digests.  A new batch is
 first grouped by itself; its distinct digests are then screened by the filters.
-Only those that pass are joined with the snapshot's rows, where the length and
-the SHA-256 digest of the full text decide.  Everything else is new.
+Only those that pass are joined with the snapshot's rows, where the SHA-256
+digest of the text without white space decides.  Everything else is new.
 """
 
 from __future__ import annotations
