@@ -55,7 +55,8 @@ class WordEncoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self._full = Tokenizer.from_file(path)
-        self._full.encode_special_tokens = True
+        #: Texts that hold one of the vocabulary's markers, such as an end-of-text sign, are encoded as a whole.
+        self._markers = re.compile("|".join(re.escape(t.content.lower()) for t in self._full.get_added_tokens_decoder().values()) or r"(?!)")
         self._model = self._full.model
         self._ids = [i.to_bytes(4, "little") for i in range(self._full.get_vocab_size())]
         self._letters = _byte_letters()
@@ -79,6 +80,8 @@ class WordEncoder(dict):
         if len(self) > REMEMBERED:
             self.clear()
         lower = text.lower()
+        if self._markers.search(lower):
+            return self._slow(text)
         if not _OTHER.search(lower):
             return b"".join(map(self.__getitem__, _PLAIN.findall(lower)))
         ids = []

@@ -77,7 +77,8 @@ def repeated_ranges(texts: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
                 )
 
     found = staged(texts.select("text_key", "text").mapInArrow(pieces, _PIECES), "pieces")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written first, so that the join may split an anchor that very many pieces share.
+    shared = staged(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     found = staged(found.join(shared, "anchor", "left_semi"), "shared-pieces")
 
     place = F.struct("text_key", "start", "windows")

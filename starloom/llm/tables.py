@@ -6,7 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import exact_duplicates as exact
-from starloom.llm import language, licenses, mixing, near_duplicates, packing, quality, repeats, toxicity, web_archive
+from starloom.llm import (
+    contamination,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    packing,
+    periodic,
+    quality,
+    repeats,
+    spelling,
+    toxicity,
+    web_archive,
+)
 from starloom.llm.staging import staged
 from starloom.session import new_work_dir
 
@@ -86,3 +99,32 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of the quality rules for each document."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return quality.quality_verdicts(docs, "text", keep=["doc_id"])
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents repeat passages of benchmark items, how much of them does, and of which items."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = contamination.find_contamination(docs, "text", read_table(spark, root, "benchmark"), "item_id", "text", keep=["doc_id"])
+    items = F.sha2(F.concat_ws(",", "hit_items"), 256)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
+
+
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """Periodic runs of ``docs(doc_id, text)``: their number, the one with the most periods, digests of all and of the text without repeats."""
+    found = periodic.periodic_runs(docs, "text", keep=["doc_id"]).withColumn("best", periodic.most_repeated("runs"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col("best")[c].alias(c) for c in ("start", "length", "period")],
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def spelling_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Words of the documents with the frequent words that they are variants of."""
+    return spelling.spelling_variants(spelling.letter_runs(read_table(spark, root, "documents").select("text"), "text"))

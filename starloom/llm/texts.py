@@ -28,8 +28,14 @@ NOT_LETTERS = bytes([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]
 #: Bytes of [\x20\x09-\x0D]: what separates words unless a job says otherwise.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 
+#: Everything in ASCII but digits and lower-case letters, for texts whose capitals are lowered by ``LOWER``.
+NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
+LOWER = bytes(range(256)).lower()
+
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
+#: Weight of a run's length: runs that differ only in zeros at their end differ in it.
+_LENGTH = np.uint64(0x9FB21C651E98DF25)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -59,7 +65,7 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(values.astype(np.uint64) * powers(base, n), out=sums[1:])
     inverse = powers(pow(base, -1, 1 << 64), n + 1)
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64) * _LENGTH)
 
 
 def word_table(separators: bytes) -> np.ndarray:
@@ -208,6 +214,7 @@ def with_text_columns(
 ) -> DataFrame:
     """Add what ``measure`` finds in each slice: one array for each of ``fields``.
 
+    Fields of other types than numbers, texts and booleans need Arrow arrays.
     ``keep`` names the input columns to return (default: all).  A column of the
     input that has the name of a new one is replaced.
     """
@@ -215,13 +222,13 @@ def with_text_columns(
     names = [c for c in (df.columns if keep is None else keep) if c not in new.names]
     schema = T.StructType([df.schema[c] for c in names] + list(new.fields))
     at = names.index(text) if text in names else len(names)
-    kinds = [{"string": pa.string(), "boolean": pa.bool_(), "double": pa.float64(), "bigint": pa.int64()}[f.dataType.simpleString()] for f in new]
+    kinds = [{"string": pa.string(), "boolean": pa.bool_(), "double": pa.float64(), "bigint": pa.int64()}.get(f.dataType.simpleString()) for f in new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j, part in text_slices(batch.column(at), separators, lower):
                 kept = [batch.column(k).slice(i, j - i) for k in range(len(names))]
-                found = [pa.array(x, type=kind) for x, kind in zip(measure(part), kinds, strict=True)]
+                found = [x if isinstance(x, pa.Array) else pa.array(x, type=kind) for x, kind in zip(measure(part), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([*kept, *found], names=schema.names)
 
     # The text is sent once, also where it is among the columns to return.

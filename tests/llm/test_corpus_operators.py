@@ -216,7 +216,6 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
 def test_packing_returns_every_token_once(docs):
     path = packing.default_tokenizer()
     full = packing.Tokenizer.from_file(path)
-    full.encode_special_tokens = True
     want = collections.Counter()
     for i, text, _ in made_up_texts():
         want[i, np.array(full.encode(text or "", add_special_tokens=False).ids + [packing.END_ID], "<u4").tobytes()] += 1
@@ -236,8 +235,8 @@ def test_packing_returns_every_token_once(docs):
 
 def test_encoder_agrees_with_the_tokenizer():
     encoder = packing.WordEncoder(packing.default_tokenizer())
-    full = encoder._full
-    for text in ["İstanbul ΑΣ Σ", "a\tb　c\xa0d", "été É", "don't I'll 's !'s", "<|endoftext|> x", "x\x01y \x85 ٣٤", "ŒUVRE ÿ Ÿ ß ẞ", "a×b÷c", "中文 字", "ŉ Ǆ", ""]:
+    full = packing.Tokenizer.from_file(packing.default_tokenizer())
+    for text in ["a <|endoftext|> b", "x<|STARTOFTEXT|>Y <|startoftext|>z", "İstanbul ΑΣ Σ", "a\tb　c\xa0d", "été É", "don't I'll 's !'s", "<|endoftext|> x", "x\x01y \x85 ٣٤", "ŒUVRE ÿ Ÿ ß ẞ", "a×b÷c", "中文 字", "ŉ Ǆ", ""]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == full.encode(text, add_special_tokens=False).ids
 
 
@@ -310,3 +309,13 @@ def test_empty_tables(spark):
         toxicity.toxicity(none, "text", toxicity.fit_toxicity(none.withColumn("label", F.lit(1)), "text", "label")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_words_that_end_in_zeros_differ(spark):
+    """Of two texts alike but for ``a\\0`` and ``b``, none repeats the other."""
+    rest = " ".join(f"w{i}" for i in range(34))
+    rows = spark.createDataFrame([(1, f"a\0 {rest}"), (2, f"b {rest}")], "doc_id long, text string")
+    assert [r["n_removed"] for r in repeats.remove_repeats(rows, "text").collect()] == [0, 0]
+    again = "a b c d e f g"
+    one = spark.createDataFrame([(1, f"a\0 {again} b {again}")], "doc_id long, text string")
+    assert quality.quality_verdicts(one, "text").first()["n_repeat_words"] == 0
