@@ -37,7 +37,6 @@ def load_extracts(
     reject_unknown: bool = False,
     quarantine: bool = False,
     with_position: bool = False,
-    trusted_layout: bool = False,
 ) -> ExtractLoad:
     """Load one hospital table's extract files, columns mapped by header name.
 
@@ -52,7 +51,6 @@ def load_extracts(
         reject_unknown=reject_unknown,
         quarantine=quarantine,
         position_column=POSITION_COLUMN if with_position else None,
-        trusted_layout=trusted_layout,
     )
 
 
@@ -65,7 +63,7 @@ def load_raw_from_extracts(spark: SparkSession, input_root: str) -> dict[str, Da
 
 
 def stage_raw_tables(
-    spark: SparkSession, input_root: str, raw_root: str, parallelism: int = 6
+    spark: SparkSession, input_root: str, raw_root: str, parallelism: int = 6, audit_root: str | None = None
 ) -> dict[str, DataFrame]:
     """Load each table's extract files once and store them as Parquet raw tables.
 
@@ -73,11 +71,22 @@ def stage_raw_tables(
     read only the columns they need, instead of parsing the multi-line CSV
     once per consumer.  Positions are fixed when written, so every consumer
     sees the same arrival order.  Returns the raw tables read back.
+
+    A file that does not fit its table, or a damaged record, stops the load.  With
+    ``audit_root`` they are left out and written there instead: see
+    :func:`read_ledger`.
     """
     root = raw_root.rstrip("/")
 
     def stage(table: str) -> DataFrame:
-        rows = load_extracts(spark, f"{input_root.rstrip('/')}/{table}", table, with_position=True).all_files()
+        load = load_extracts(spark, f"{input_root.rstrip('/')}/{table}", table, with_position=True, quarantine=audit_root is not None)
+        if audit_root is None:
+            rows = load.all_files()
+        else:
+            rows, audit = load.rows, audit_root.rstrip("/")
+            load.save_quarantine(f"{audit}/quarantine/{table}", mode="overwrite")
+            load.rejected_frame().write.mode("overwrite").parquet(f"{audit}/rejected/table_name={table}")
+            load.ledger().write.mode("overwrite").parquet(f"{audit}/ledger/table_name={table}")
         rows.write.mode("overwrite").parquet(f"{root}/{table}")
         return spark.read.parquet(f"{root}/{table}")
 
@@ -85,6 +94,18 @@ def stage_raw_tables(
         return dict(zip(TABLES, pool.map(stage, TABLES)))
 
 
+def read_ledger(spark: SparkSession, audit_root: str) -> DataFrame:
+    """What became of every record of every extract file in an audited load.
+
+    One row per table and file: ``status`` (``loaded`` or ``rejected``),
+    ``n_records`` in the file, ``n_loaded`` and ``n_quarantined``.  Beside the
+    ledger lie ``rejected/`` (files with the columns they lack, add or repeat)
+    and ``quarantine/<table>/`` (damaged records with file name and raw text).
+    """
+    schema = "table_name string, src_file string, status string, n_records long, n_loaded long, n_quarantined long"
+    return spark.read.schema(schema).parquet(f"{audit_root.rstrip('/')}/ledger").select("table_name", "src_file", "status", "n_records", "n_loaded", "n_quarantined")
+
+
 def star_builders(
     tables: Mapping[str, DataFrame],
     order_by: Sequence[str],
@@ -122,6 +143,7 @@ def publish_star(
     raw_root: str | None = None,
     parallelism: int = 8,
     partition_by: Mapping[str, Sequence[str]] | None = None,
+    audit_root: str | None = None,
 ) -> list[Published]:
     """Run the whole job and return what was written and registered.
 
@@ -131,8 +153,10 @@ def publish_star(
     gives the single-table delivery of :func:`publish_patient_dimension`.
     Up to ``parallelism`` tables are built and written at once.
     ``partition_by`` names the partition columns of tables that have some.
+    Bad files and damaged records stop the job, unless ``audit_root`` is given: the
+    star is then built from all others, and :func:`read_ledger` tells what was left out.
     """
-    raw = stage_raw_tables(spark, input_root, raw_root or f"{output_root.rstrip('/')}/_raw")
+    raw = stage_raw_tables(spark, input_root, raw_root or f"{output_root.rstrip('/')}/_raw", audit_root=audit_root)
     star = star_builders(raw, CSV_ARRIVAL_ORDER)
     chosen = {name: star[name] for name in (tables or star.keys())}
     return publish(

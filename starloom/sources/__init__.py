@@ -5,7 +5,6 @@ from starloom.sources.csv import (
     CsvDialect,
     ExtractLoad,
     RejectedFile,
-    header_census,
     read_csv,
     read_extracts,
 )
@@ -16,7 +15,6 @@ __all__ = [
     "CsvDialect",
     "ExtractLoad",
     "RejectedFile",
-    "header_census",
     "raw_table_path",
     "read_csv",
     "read_extracts",

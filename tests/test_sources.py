@@ -105,14 +105,28 @@ def test_counts_work_on_split_loads(spark, tmp_path):
     assert load.rows.count() == 1 and load.quarantine.count() == 2
 
 
-def test_trusted_layout_reads_in_one_pass_and_rejects_surprises(spark, tmp_path):
-    write(tmp_path / "a" / "1.csv", "id,name,note\n1,a,b\n")
-    write(tmp_path / "a" / "2.csv", 'id,name,note\n2,"c\nd",e\n')
-    load = read_extracts(spark, str(tmp_path / "a"), ["id", "name", "note"], trusted_layout=True)
-    assert sorted(r["id"] for r in load.rows.collect()) == ["1", "2"]
-    write(tmp_path / "b" / "1.csv", "name,id,note\na,1,b\n")
-    with pytest.raises(Exception):
-        read_extracts(spark, str(tmp_path / "b"), ["id", "name", "note"], trusted_layout=True).rows.collect()
+def test_damaged_records_stop_a_load_and_a_scan(spark, tmp_path):
+    write(tmp_path / "good.csv", "id,name,note\n1,a,b\n")
+    write(tmp_path / "bad.csv", "id,name,note\n2,a\n3,a,b\n")
+    with pytest.raises(ValueError, match="bad.csv: 1, such as '2,a'"):
+        read_extracts(spark, str(tmp_path), ["id", "name", "note"])
+    with pytest.raises(Exception, match="bad.csv"):
+        read_csv(spark, str(tmp_path), schema=SCHEMA).select("id").collect()
+
+
+def test_headers_of_any_width_keep_the_place_of_blank_names(spark, tmp_path):
+    write(tmp_path / "trailing.csv", "id,name,note,\n1,a,b,\n2,a,b\n3,a,b,c,d\n")
+    write(tmp_path / "inside.csv", 'note,,"id",name\n"x\n""y""",q,4,\n"",,5,""\n')
+    write(tmp_path / "first.csv", ",id,name,note\n0,6,c,d\n")
+    write(tmp_path / "twice.csv", "id,name,note,id\n7,a,b,8\n")
+    load = read_extracts(spark, str(tmp_path), ["id", "name", "note"], quarantine=True)
+    got = {tuple(r)[:3] for r in load.rows.collect()}
+    assert got == {("1", "a", "b"), ("4", None, 'x\n"y"'), ("5", "", ""), ("6", "c", "d")}
+    assert {(r["src_file"], r["raw_record"]) for r in load.quarantine.collect()} == {("trailing.csv", "2,a,b"), ("trailing.csv", "3,a,b,c,d")}
+    assert [(os.path.basename(r.path), r.repeated) for r in load.rejected] == [("twice.csv", ("id",))]
+    assert {tuple(r) for r in load.ledger().collect()} == {
+        ("trailing.csv", "loaded", 3, 1, 2), ("inside.csv", "loaded", 2, 2, 0), ("first.csv", "loaded", 1, 1, 0), ("twice.csv", "rejected", 1, 0, 0)
+    }
 
 
 def test_quarantine_table_keeps_file_and_raw_text(spark, tmp_path):
@@ -127,7 +141,7 @@ def test_rejected_files_as_a_table(spark, tmp_path):
     write(tmp_path / "ok.csv", "id,name,note\n1,a,b\n")
     write(tmp_path / "short.csv", "id,note\n2,b\n")
     load = read_extracts(spark, str(tmp_path), ["id", "name", "note"])
-    report = load.rejected_frame(spark).collect()
+    report = load.rejected_frame().collect()
     assert [(os.path.basename(r["path"]), r["missing"], r["unknown"]) for r in report] == [
         ("short.csv", ["name"], [])
     ]
