@@ -35,3 +35,25 @@ def strict_date(col: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, pattern))
 
+
+
+# Date layouts that extracts use, each with the texts that it may hold.
+_DATE_LAYOUTS = {
+    "yyyy-MM-dd": ISO_DATE_PATTERN,
+    "yyyy/MM/dd": r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$",
+    "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
+}
+
+
+def clinical_date(col: Column | str) -> Column:
+    """Parse text as a date when it is exactly ``yyyy-MM-dd``, ``yyyy/MM/dd`` or ``MM/dd/yyyy`` and a real day.
+
+    Any other text, ``''`` and ``NULL`` give ``NULL``.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(*[F.when(c.rlike(pattern), F.try_to_date(c, layout)) for layout, pattern in _DATE_LAYOUTS.items()])
+
+
+def extract_date(file: Column | str = "src_file") -> Column:
+    """The date in an extract file's name: the first eight digits after an underscore."""
+    return F.to_date(F.regexp_extract(file, r"_([0-9]{8})", 1), "yyyyMMdd")

@@ -1,9 +1,11 @@
 """General DataFrame operators; nothing here knows the hospital model."""
 
 from starloom.operators.distinct import distinct_rows
+from starloom.operators.history import versions
 from starloom.operators.joins import anti_join, inner_join, suffix_clashes
 from starloom.operators.keys import first_appearance_key, gapless_key, row_key
 from starloom.operators.mapping import apply_mapping, project_columns, rename_columns
+from starloom.operators.merge import latest_rows, merge_latest, read_merged
 
 __all__ = [
     "anti_join",
@@ -12,8 +14,12 @@ __all__ = [
     "first_appearance_key",
     "gapless_key",
     "inner_join",
+    "latest_rows",
+    "merge_latest",
     "project_columns",
+    "read_merged",
     "rename_columns",
     "row_key",
     "suffix_clashes",
+    "versions",
 ]

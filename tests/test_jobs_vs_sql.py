@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sql_oracle import oracle_for, rows, sql_rows
-from starloom.jobs import columns, dimensions, fact, files
+from starloom.jobs import columns, dimensions, fact, files, reports
 
 JOBS = [
     (dimensions.patient_dimension, dimensions.PATIENT_DIMENSION_SQL),
@@ -46,6 +46,17 @@ JOBS = [
     (files.catalog_register, files.CATALOG_REGISTER_SQL),
 ]
 
+REPORTS = [
+    (reports.merge_resent_results, reports.MERGE_RESENT_RESULTS_SQL),
+    (reports.patient_dimension_history, reports.PATIENT_DIMENSION_HISTORY_SQL),
+    (reports.trial_cohort_rollup, reports.TRIAL_COHORT_ROLLUP_SQL),
+    (reports.fact_coverage_report, reports.FACT_COVERAGE_REPORT_SQL),
+    (reports.dimension_change_report, reports.DIMENSION_CHANGE_REPORT_SQL),
+    (reports.late_rows_report, reports.LATE_ROWS_REPORT_SQL),
+    (reports.label_variants, reports.LABEL_VARIANTS_SQL),
+]
+JOBS += REPORTS
+
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_job_matches_sql(spark, tables_dir, job, sql):
@@ -69,7 +80,7 @@ ODD_JOBS = [j for j in JOBS if j[0] in (
     files.csv_round_trip,
     files.sink_json,
     files.sink_partition_keys,
-)]
+)] + REPORTS
 
 
 @pytest.mark.parametrize("job,sql", ODD_JOBS, ids=[j.__name__ for j, _ in ODD_JOBS])
