@@ -20,7 +20,7 @@ from starloom.jobs.dimensions import (
     PARTICIPANT_STATUS_DIMENSION_SQL,
     TEST_TYPE_DIMENSION_SQL,
 )
-from starloom.plans.fact import fanout_by_patient, join_chain, salted_fact
+from starloom.plans.fact import fanout_by_patient, join_chain, salted_fact, with_place
 from starloom.plans.hospital import DIMENSION_BY_NAME, FACT_COLUMNS
 from starloom.sources.tables import read_raw_table, read_raw_tables
 
@@ -106,7 +106,7 @@ def fact_with_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
         spec = DIMENSION_BY_NAME[labels[table]]
         label = spec.members[0]
         dimension = build_dimension(tables[table], spec)
-        return attach_key(tables[table], dimension, label, spec.key).withColumnRenamed(spec.key, label)
+        return attach_key(with_place(tables[table]), dimension, label, spec.key).withColumnRenamed(spec.key, label)
 
     # Numbering a dimension runs Spark jobs; the four run side by side.
     with ThreadPoolExecutor(max_workers=len(labels)) as pool:

@@ -56,13 +56,32 @@ CHAIN_STEPS: tuple[tuple[str, str], ...] = (
     ("clinical_trials", TRIAL_KEY),
 )
 
-# Combinations of one patient that one task may produce, about.
-ROWS_PER_TASK = 5_000_000
+# Result rows that one task may produce, about.  It passes them on one by one and holds none.
+ROWS_PER_TASK = 20_000_000
+# Input rows that one task of the joins may read, about.
+_INPUT_ROWS_PER_TASK = 2_000_000
 
+_PLACE = "__sl_place"
 
-def business(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The six inputs cut to their business columns (arrival columns dropped)."""
-    return {t: tables[t].select(*TABLE_COLUMNS[t]) for t in TABLE_COLUMNS}
+
+def with_place(table: DataFrame) -> DataFrame:
+    """Number the rows of a table as it is read, before anything shuffles them.
+
+    A task that runs again, after its executor was lost, reads the same rows in
+    the same order and so gives them the same numbers.  Joins keep no such order.
+    """
+    return table if _PLACE in table.columns else table.withColumn(_PLACE, F.monotonically_increasing_id())
+
+
+def _placed(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return with_place(table).select(*columns, _PLACE)
+
+
+def _with_trials(enrolments: DataFrame, registry: DataFrame, null_safe: bool) -> DataFrame:
+    """Enrolments with their registered trials; the pair's place is that of both rows."""
+    joined = inner_join(enrolments, registry, TRIAL_KEY, null_safe=null_safe)
+    both = [f"{_PLACE}_x", f"{_PLACE}_y"]
+    return joined.withColumn(_PLACE, F.xxhash64(*both)).drop(*both)
 
 
 def join_chain(
@@ -81,16 +100,14 @@ def join_chain(
     they multiply, and patients with many combinations are split as in
     :func:`split_join`.
     """
-    inputs = business(tables)
+    inputs = {t: _placed(tables[t], TABLE_COLUMNS[t]) for t in TABLE_COLUMNS}
     parts = {t: inputs[t] for t in PATIENT_CHAIN[: steps + 1]}
     if "lab_results" in parts:
-        parts["imaging_results"], parts["lab_results"] = suffix_clashes(
-            parts["imaging_results"], parts["lab_results"], PATIENT_KEY
-        )
+        places = {f"{_PLACE}_x": _PLACE, f"{_PLACE}_y": _PLACE}
+        both = suffix_clashes(parts["imaging_results"], parts["lab_results"], PATIENT_KEY)
+        parts["imaging_results"], parts["lab_results"] = (p.withColumnsRenamed(places) for p in both)
     if steps == len(CHAIN_STEPS):
-        parts["trial_participants"] = inner_join(
-            parts["trial_participants"], inputs["clinical_trials"], TRIAL_KEY, null_safe=null_safe
-        )
+        parts["trial_participants"] = _with_trials(parts["trial_participants"], inputs["clinical_trials"], null_safe)
     return split_join(list(parts.values()), null_safe=null_safe, rows_per_task=rows_per_task)
 
 
@@ -102,12 +119,14 @@ def fact_parts(
     Enrolments are joined to the registry first, so the fifth part is
     "enrolment with its registered trial".
     """
-    cut = {t: tables[t].select(*cols) for t, cols in FACT_SOURCES.items()}
-    enrolments = inner_join(
-        cut["trial_participants"], cut["clinical_trials"], TRIAL_KEY, null_safe=null_safe
-    ).drop(TRIAL_KEY)
+    parts = _placed_parts(tables, null_safe)
+    return {t: part.drop(_PLACE) for t, part in parts.items()}
+
+
+def _placed_parts(tables: Mapping[str, DataFrame], null_safe: bool) -> dict[str, DataFrame]:
+    cut = {t: _placed(tables[t], cols) for t, cols in FACT_SOURCES.items()}
     parts = {t: cut[t] for t in PATIENT_CHAIN[:-1]}
-    parts["trial_participants"] = enrolments
+    parts["trial_participants"] = _with_trials(cut["trial_participants"], cut["clinical_trials"], null_safe).drop(TRIAL_KEY)
     return parts
 
 
@@ -165,8 +184,6 @@ _BUCKET = "__sl_bucket"
 _SHARES = "__sl_shares"
 # Enough doublings to split any long-range count down to one row per share.
 _MAX_DOUBLINGS = 64
-# Fact rows that one partition of the joins holds, about.
-_ROWS_PER_PARTITION = 1_000_000
 
 
 def _shares(counts: list, target: int):
@@ -235,28 +252,27 @@ def heavy_patients(
 
 def _cells(part: DataFrame, axis: int, axes: int, heavy: DataFrame, null_safe: bool) -> DataFrame:
     """``part`` with a cell number; rows of heavy patients are copied to every cell they belong to."""
-    # Rows that are alike differ in their place, so they spread as well.
-    tagged = part.withColumn("__sl_place", F.monotonically_increasing_id()).join(
-        heavy, null_safe_equal(F.col(PATIENT_KEY), F.col(_HOT), null_safe), "left"
-    )
+    # Rows that are alike in all values differ in their place, so they spread as well.
+    values = [c for c in part.columns if c != _PLACE]
+    tagged = part.join(heavy, null_safe_equal(F.col(PATIENT_KEY), F.col(_HOT), null_safe), "left")
     shares = F.coalesce(F.col(_SHARES), F.array(*[F.lit(1).cast("long")] * axes))
 
     def stride(j: int, share_counts):
         # Cells are numbered in mixed radix over the axes, axis 0 lowest.
         return reduce(mul, [share_counts[k] for k in range(j)], F.lit(1).cast("long"))
 
-    coordinate = F.pmod(F.xxhash64("__sl_place", *part.columns), shares[axis])
-    copies = tagged.select(*part.columns, shares.alias(_SHARES), (coordinate * stride(axis, shares)).alias(_BUCKET))
+    coordinate = F.pmod(F.xxhash64(*part.columns), shares[axis])
+    copies = tagged.select(*values, shares.alias(_SHARES), (coordinate * stride(axis, shares)).alias(_BUCKET))
     # A row goes to every cell with its coordinate on its own axis: one
     # explode per other axis, each over that axis's share count only.
     for j in range(axes):
         if j == axis:
             continue
         digits = F.explode(F.sequence(F.lit(0).cast("long"), F.col(_SHARES)[j] - 1))
-        copies = copies.select(*part.columns, _SHARES, _BUCKET, digits.alias("__sl_digit")).select(
-            *part.columns, _SHARES, (F.col(_BUCKET) + F.col("__sl_digit") * stride(j, F.col(_SHARES))).alias(_BUCKET)
+        copies = copies.select(*values, _SHARES, _BUCKET, digits.alias("__sl_digit")).select(
+            *values, _SHARES, (F.col(_BUCKET) + F.col("__sl_digit") * stride(j, F.col(_SHARES))).alias(_BUCKET)
         )
-    return copies.select(*part.columns, _BUCKET)
+    return copies.select(*values, _BUCKET)
 
 
 def split_join(
@@ -273,7 +289,8 @@ def split_join(
     number of shares along its axis so that one grid cell holds at most about
     ``rows_per_task`` combinations.  A row takes a coordinate on its own axis
     from a hash of its values and its place and is copied to every cell with
-    that coordinate, so each combination is produced in exactly one cell.
+    that coordinate, so each combination is produced in exactly one cell, also
+    when tasks of lost executors run again and meet their rows in another order.
     Cells are joined on (patient, cell), spreading the patient over as many
     tasks as its size needs; ordinary patients keep one cell and no copies.
 
@@ -287,12 +304,16 @@ def split_join(
     may name cheaper tables with the same number of rows per patient.
     """
     found = _combinations(counted or parts, null_safe)
+    input_rows = F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c)
     sizes = found.agg(
         F.coalesce(F.sum("fact_rows"), F.lit(0.0)).alias("all"),
+        F.coalesce(F.sum(input_rows), F.lit(0)).alias("input"),
         F.count_if(F.col("fact_rows") > rows_per_task).alias("heavy"),
     ).first()
-    tasks = max(found.sparkSession.sparkContext.defaultParallelism, int(sizes["all"] / _ROWS_PER_PARTITION) + 1)
-    columns = [*parts[0].columns, *[c for part in parts[1:] for c in part.columns if c != PATIENT_KEY]]
+    needed = max(sizes["all"] / rows_per_task, sizes["input"] / _INPUT_ROWS_PER_TASK)
+    tasks = max(found.sparkSession.sparkContext.defaultParallelism, int(needed) + 1)
+    columns = [c for c in parts[0].columns if c != _PLACE]
+    columns += [c for part in parts[1:] for c in part.columns if c not in (PATIENT_KEY, _PLACE)]
     on = [_KEY]
     if sizes["heavy"]:
         heavy = _with_shares(found, len(parts), rows_per_task).select(F.col(PATIENT_KEY).alias(_HOT), F.col("shares").alias(_SHARES))
@@ -303,7 +324,7 @@ def split_join(
     # One plain column to join on, which tells NULL from every text: the joins
     # then keep the partitioning, and its number of tasks, that is set here.
     key = F.concat(F.lit("="), F.col(PATIENT_KEY))
-    first, *others = [part.withColumn(_KEY, F.coalesce(key, F.lit("")) if null_safe else key) for part in parts]
+    first, *others = [part.drop(_PLACE).withColumn(_KEY, F.coalesce(key, F.lit("")) if null_safe else key) for part in parts]
     result = first.repartition(tasks, *on)
     for other in others:
         result = result.join(other.drop(PATIENT_KEY), on)
@@ -319,9 +340,10 @@ def salted_fact(
     """The fact table with heavy patients spread over many tasks (see :func:`split_join`).
 
     ``counted`` may give the tables from which ``tables`` were derived row by
-    row, so that counting does not repeat the derivation.
+    row, so that counting does not repeat the derivation.  Tables derived by joins
+    should have been through :func:`with_place` before.
     """
-    parts = fact_parts(tables, null_safe)
+    parts = _placed_parts(tables, null_safe)
     sizes = fact_parts(counted, null_safe) if counted else parts
     order = FACT_JOIN_ORDER
     joined = split_join([parts[t] for t in order], null_safe, rows_per_task, counted=[sizes[t] for t in order])

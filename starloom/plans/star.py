@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.dimensions import build_dimension, build_dimensions
-from starloom.plans.fact import salted_fact
+from starloom.plans.fact import ROWS_PER_TASK, salted_fact
 from starloom.plans.hospital import DIMENSION_BY_NAME, DIMENSIONS, TABLE_COLUMNS, TABLES
 from starloom.sinks.files import FORMATS
 from starloom.sinks.publish import Published, publish, row_counts
@@ -109,7 +109,7 @@ def read_ledger(spark: SparkSession, audit_root: str) -> DataFrame:
 def star_builders(
     tables: Mapping[str, DataFrame],
     order_by: Sequence[str],
-    rows_per_task: int = 5_000_000,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> dict[str, Callable[[], DataFrame]]:
     """Functions building the seven dimensions and the fact, keyed by table name.
 
@@ -127,7 +127,7 @@ def star_builders(
 def build_star(
     tables: Mapping[str, DataFrame],
     order_by: Sequence[str],
-    rows_per_task: int = 5_000_000,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> dict[str, DataFrame]:
     """The seven dimensions and the fact, keyed by table name."""
     return {name: build() for name, build in star_builders(tables, order_by, rows_per_task).items()}

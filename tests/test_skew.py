@@ -119,3 +119,16 @@ def test_fact_runs_in_the_planned_tasks_when_nothing_is_broadcast(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_a_row_keeps_its_cell_when_a_task_meets_rows_in_another_order(spark):
+    """Enrolments leave the registry join in an order that may change when a task runs again."""
+    from starloom.plans.fact import _cells, _placed_parts, _with_shares, _combinations
+
+    tables = hot_tables(spark)
+    parts = _placed_parts(tables, True)
+    chosen = [parts[t] for t in FACT_JOIN_ORDER]
+    heavy = _with_shares(_combinations(chosen, True), len(chosen), 500).selectExpr("patient_id AS __sl_hot", "shares AS __sl_shares")
+    enrolments = parts["trial_participants"]
+    cells = [sorted(map(tuple, _cells(part, 0, len(chosen), heavy, True).collect()), key=repr) for part in (enrolments, enrolments.orderBy(F.desc("__sl_place")).repartition(3))]
+    assert cells[0] == cells[1] and len(cells[0]) > enrolments.count()

@@ -6,7 +6,7 @@ import pytest
 
 from edge import edge_tables
 from starloom.plans.hospital import TABLE_COLUMNS
-from starloom.plans.star import publish_star, star_row_counts
+from starloom.plans.star import publish_star, read_ledger, star_row_counts
 from starloom.sinks.files import write_table
 
 EXPECTED_ROWS = {
@@ -67,3 +67,25 @@ def test_refresh_pairs_new_rows_with_old_ones(spark, tmp_path):
         )
     got = sorted(map(tuple, spark.table("edgerefresh.fact_table_parquet").collect()), key=repr)
     assert got == expected and len(got) == 27
+
+
+def test_an_audited_build_accounts_for_every_record(spark, extracts, tmp_path):
+    import shutil
+
+    root = tmp_path / "extracts"
+    shutil.copytree(extracts, root)
+    trials = ",".join(TABLE_COLUMNS["clinical_trials"])
+    (root / "clinical_trials" / "bad.csv").write_text(f"{trials}\nT8,a,b,c,d,e,f\nT9,new,x,x,x,x\n")
+    (root / "patients" / "short.csv").write_text("patient_id\nP8\nP9\n")
+    with pytest.raises(ValueError, match="bad.csv|short.csv"):
+        publish_star(spark, str(root), str(tmp_path / "strict"), database="edgestrict")
+    audit = str(tmp_path / "audit")
+    publish_star(spark, str(root), str(tmp_path / "star"), database="edgeaudit", audit_root=audit)
+    ledger = {(r["table_name"], r["src_file"]): tuple(r)[2:] for r in read_ledger(spark, audit).collect()}
+    assert len(ledger) == 8
+    assert ledger["clinical_trials", "bad.csv"] == ("loaded", 2, 1, 1)
+    assert ledger["patients", "short.csv"] == ("rejected", 2, 0, 0)
+    assert [r["raw_record"] for r in spark.read.parquet(f"{audit}/quarantine/clinical_trials").collect()] == ["T8,a,b,c,d,e,f"]
+    assert [r["missing"][0] for r in spark.read.parquet(f"{audit}/rejected").collect()] == ["first_name"]
+    # The enrolment in trial T9 now reaches the fact.
+    assert spark.table("edgeaudit.fact_table_parquet").count() == 28
