@@ -14,7 +14,10 @@ from starloom.sinks.publish import (
     ensure_database,
     publish,
     register_table,
+    releases,
     row_counts,
+    show_release,
+    shown_release,
 )
 
 __all__ = [
@@ -25,7 +28,10 @@ __all__ = [
     "publish",
     "read_back",
     "register_table",
+    "releases",
     "row_counts",
+    "show_release",
+    "shown_release",
     "write_csv",
     "write_json",
     "write_parquet",

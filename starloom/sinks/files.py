@@ -57,9 +57,11 @@ def _folder_value(column: str) -> Column:
     return F.when(value.rlike(rf"\A\\*{_LIKE_NULL}\z"), F.concat(F.lit("\\"), value)).otherwise(value)
 
 
-def _from_folder_value(column: str) -> Column:
-    value = F.col(column)
-    return F.when(value.rlike(rf"\A\\+{_LIKE_NULL}\z"), F.expr(f"substring(`{column.replace('`', '``')}`, 2)")).otherwise(value)
+def from_folder_sql(column: str) -> str:
+    """SQL for the text behind a partition value that was written with ``mark_empty``."""
+    name = f"`{column.replace('`', '``')}`"
+    marked = rf"\A\\+{_LIKE_NULL}\z".replace("\\", "\\\\")
+    return f"CASE WHEN {name} RLIKE '{marked}' THEN substring({name}, 2) ELSE {name} END"
 
 
 def write_table(
@@ -78,7 +80,11 @@ def write_table(
     style); ``NULL`` values go to the default partition folder, and so does
     ``''`` unless ``mark_empty`` is set.  Then ``''`` gets a folder of its own,
     named by a backslash, which :func:`read_back` undoes when given the columns.
+    Rows are first gathered by these columns, in tasks of even size: a value gets as
+    many files as its rows need, not one from every task.
     """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     if mark_empty:
         texts = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
         df = df.withColumns({c: _folder_value(c) for c in texts})
@@ -117,5 +123,5 @@ def read_back(
     df = spark.read.format(fmt).options(**reader_options(fmt, dialect)).schema(schema).load(path)
     texts = [c for c in marked if isinstance(schema[c].dataType, T.StringType)]
     if texts:
-        df = df.withColumns({c: _from_folder_value(c) for c in texts})
+        df = df.withColumns({c: F.expr(from_folder_sql(c)) for c in texts})
     return df.select(*schema.fieldNames())
