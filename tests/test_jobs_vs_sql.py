@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sql_oracle import oracle_for, rows, sql_rows
-from starloom.jobs import columns, dimensions, fact, files, releases, reports
+from starloom.jobs import clinical, columns, dimensions, fact, files, releases, reports
 
 JOBS = [
     (dimensions.patient_dimension, dimensions.PATIENT_DIMENSION_SQL),
@@ -54,6 +54,9 @@ REPORTS = [
     (reports.dimension_change_report, reports.DIMENSION_CHANGE_REPORT_SQL),
     (reports.late_rows_report, reports.LATE_ROWS_REPORT_SQL),
     (reports.label_variants, reports.LABEL_VARIANTS_SQL),
+    (clinical.stay_results, clinical.STAY_RESULTS_SQL),
+    (clinical.enrollment_baseline_labs, clinical.ENROLLMENT_BASELINE_LABS_SQL),
+    (clinical.readmission_report, clinical.READMISSION_REPORT_SQL),
     (releases.star_release_rollback, releases.STAR_RELEASE_ROLLBACK_SQL),
     (releases.partitioned_catalog_update, releases.PARTITIONED_CATALOG_UPDATE_SQL),
 ]
