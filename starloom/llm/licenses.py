@@ -14,7 +14,7 @@ from collections.abc import Sequence
 import ahocorasick
 from pyspark.sql import DataFrame
 
-from starloom.llm.texts import TextSlice, with_text_columns
+from starloom.llm.texts import LOWER, NOT_ALPHANUMERIC, TextSlice, with_text_columns
 
 #: Phrases that are counted, and their labels.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -60,10 +60,6 @@ _FAMILIES = {"cc0": "public-domain", "unlicense": "public-domain", "mit": "mit",
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[()]|[a-z0-9.+:-]+")
 
-#: Everything in ASCII but digits and lower-case letters; capitals are lowered first.
-_SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
-_LOWER = bytes(range(256)).lower()
-
 
 def identifier_label(identifier: str) -> str:
     """The family that an SPDX identifier belongs to, or the identifier itself."""
@@ -137,16 +133,21 @@ def _scan(part: TextSlice) -> tuple[list, ...]:
         places, names, all_names, score = [], set(), set(), 1.0
         # One character for each byte keeps places comparable.
         line = f" {words.decode('latin-1')} "
+        text, seen, spaces = part.text(i), 0, 0
         for end, phrase in automaton.iter(line):
-            word = line.count(" ", 0, end - len(phrase) - 1)
+            # Finds come in order of their ends, so each stretch is counted once.
+            spaces += line.count(" ", seen, end)
+            seen = end
+            word = spaces - 1 - phrase.count(" ")
             if phrase in BASE_PHRASES:
                 places.append(word)
                 names.add(BASE_PHRASES[phrase])
             elif phrase in NOTICE_PHRASES:
                 all_names.add(NOTICE_PHRASES[phrase])
             else:
-                behind = int(part.ends[part.first[i] + word + 2])
-                rest = part.data[behind : part.bounds[i + 1]].tobytes().split(b"\n", 1)[0]
+                behind = int(part.ends[part.first[i] + word + 2] - part.bounds[i])
+                line_end = text.find(b"\n", behind)
+                rest = text[behind : line_end if line_end >= 0 else None]
                 if parsed := parse_expression(rest.decode(errors="replace").lstrip(": \t")):
                     all_names.update(parsed[0])
                     score = min(score, parsed[1])
@@ -177,4 +178,4 @@ def license_notices(docs: DataFrame, text: str, keep: Sequence[str] | None = Non
     one of these names are replaced; ``keep`` names those to return (default: all).
     """
     fields = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
-    return with_text_columns(docs, text, lambda part: _scan(part.mapped(_LOWER, _SEPARATORS)), fields, keep=keep)
+    return with_text_columns(docs, text, lambda part: _scan(part.mapped(LOWER, NOT_ALPHANUMERIC)), fields, keep=keep)

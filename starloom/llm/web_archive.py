@@ -12,6 +12,7 @@ revisit records that refer to it.
 from __future__ import annotations
 
 import base64
+import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
@@ -207,6 +208,7 @@ def read_archives(bundles: DataFrame) -> DataFrame:
 
     Frames are dealt out to tasks by the tables in the bundles.  A revisit record
     has no payload of its own, and ``refers_to`` names the record that has it.
+    A payload that differs from the size or digest in its headers is an error.
     """
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,8 +225,12 @@ def read_archives(bundles: DataFrame) -> DataFrame:
                 rows = []
                 for _, head, payload in parse_records(read_frame(*place)):
                     refers = head.get("WARC-Refers-To")
-                    text = payload.decode() if refers is None else None
-                    rows.append((page_of(head["WARC-Record-ID"]), int(head["Payload-Length"]), head["WARC-Payload-Digest"].removeprefix("sha1:"), head["WARC-Type"], refers and page_of(refers), text))
+                    size, digest, text = int(head["Payload-Length"]), head["WARC-Payload-Digest"].removeprefix("sha1:"), None
+                    if refers is None:
+                        if (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()) != (size, digest):
+                            raise ValueError(f"the payload of {head['WARC-Record-ID']} in {place[0]} is not the one that was written")
+                        text = payload.decode()
+                    rows.append((page_of(head["WARC-Record-ID"]), size, digest, head["WARC-Type"], refers and page_of(refers), text))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     places = bundles.select("bundle").distinct().mapInArrow(tables, "bundle string, offset long, bytes long")

@@ -319,3 +319,18 @@ def test_words_that_end_in_zeros_differ(spark):
     again = "a b c d e f g"
     one = spark.createDataFrame([(1, f"a\0 {again} b {again}")], "doc_id long, text string")
     assert quality.quality_verdicts(one, "text").first()["n_repeat_words"] == 0
+
+
+def test_license_places_match_a_search_of_each_phrase(spark):
+    """Phrases at random among made-up words, compared with a scan of the words."""
+    rng = random.Random(4)
+    pool = ["mit", "license", "apache", "general", "public", "MIT license", "of", "é", "GENERAL, public-license", "\n", "x1"]
+    texts = [" ".join(rng.choice(pool) for _ in range(rng.randint(0, 80))) for _ in range(60)] + ["mit license " * 20_000, None, "", "mit licensé"]
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), "text")
+    for r in found.collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), r["text"] or ""))
+        places = {p: [i for i in range(len(words)) if words[i : i + len(p.split())] == p.split()] for p in licenses.BASE_PHRASES}
+        every = sorted(i for x in places.values() for i in x)
+        want = (len(words), len(every), every[0] if every else None, every[-1] if every else None)
+        assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"]) == want
+        assert r["base_labels"] == ",".join(sorted(licenses.BASE_PHRASES[p] for p, x in places.items() if x))

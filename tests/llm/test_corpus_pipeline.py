@@ -40,6 +40,17 @@ def test_stages_keep_one_of_each_text(spark, corpus):
     assert apart.columns == docs.columns
 
 
+def test_columns_with_names_that_operators_use_come_through(spark, corpus):
+    """Made-up columns that hold the document's id in every stage."""
+    names = ["copies", "score", "lang_pred", "text_key", "size", "kept", "__copy", "count"]
+    docs = spark.createDataFrame(corpus, COLUMNS).selectExpr("*", *[f"doc_id AS `{n}`" for n in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, "")
+        rows = found.collect()
+        assert found.columns == docs.columns and rows, name
+        assert all(r[n] == r["doc_id"] for r in rows for n in names), name
+
+
 def test_whole_run(spark, corpus, tmp_path):
     spark.createDataFrame(corpus, COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path))
