@@ -7,6 +7,9 @@ documents table.  The last one returns pieces of packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,25 @@ from starloom.llm import language, mixing, near_duplicates, packing
 from starloom.llm.staging import staged
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _carries_columns(stage: Stage) -> Stage:
+    """Let ``stage`` return all columns of its documents as they came.
+
+    Those that it does not know are out of its sight meanwhile, so they may have
+    any name, also one that an operator uses.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        known = ("doc_id", "text", "lang", "source")
+        apart = docs.toDF(*[c if c in known else f"__own{i}" for i, c in enumerate(docs.columns)])
+        return stage(spark, apart, root).toDF(*docs.columns)
+
+    return run
+
+
 def _text_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
 
@@ -39,6 +61,7 @@ def _once(docs: DataFrame, stay: DataFrame) -> DataFrame:
     return found.join(repeated, again, "left_anti").union(once)
 
 
+@_carries_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without text or without a letter; name the language of the others.
 
@@ -53,6 +76,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return judged.withColumn("lang", F.coalesce("__lang", "lang_pred").cast(kinds)).select(docs.columns)
 
 
+@_carries_columns
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of texts that are equal but for white space, keep the longest original."""
     digests = staged(exact.text_digests(docs.withColumn("text_key", _text_key()), "doc_id", "text", "text_key"), "digests")
@@ -63,12 +87,14 @@ def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, root: str) ->
     return _once(docs, stay.select("doc_id", "text_key")).select(docs.columns)
 
 
+@_carries_columns
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each class of near-duplicates, keep the document with the smallest id."""
     classes = near_duplicates.near_duplicate_classes(docs, "doc_id", "text").where("kept")
     return _once(docs, classes.select("doc_id", "text_key").distinct()).select(docs.columns)
 
 
+@_carries_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out whole documents, so that sources come near their weights.
 
