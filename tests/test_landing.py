@@ -63,3 +63,20 @@ def test_only_a_missing_folder_counts_as_nothing(spark, tmp_path):
     (tmp_path / "broken.parquet").write_text("not a table")
     with pytest.raises(Exception):
         load_if_present(spark.read.format("parquet"), str(tmp_path / "broken.parquet")).collect()
+
+
+def test_typed_loads_with_damaged_records_set_aside(spark, tmp_path):
+    mapping = [("participant_id", "string", "id", "string"), ("enrollment_date", "string", "enrolled", "date"), ("trial_id", "string", "amount", "double")]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    rows = ["1,-2.50,p,2024-01-05,x", "2,1e5,p,2024-02-30,x", "3,.5,p,01/05/2024,x", "4,007,p,,x", "5,1,p", '6," 1",p,2024-01-05,x']
+    (landing / "[odd].csv").write_text(",".join(COLUMNS) + "\n" + "\n".join(rows) + "\n")
+    places = [str(tmp_path / n) for n in ("typed", "state")]
+    with pytest.raises(Exception, match="more or fewer fields"):
+        ingest_new_files(spark, str(landing), TABLE, *places, by_name=True, mapping=mapping)
+    ingest_new_files(spark, str(landing), TABLE, *places, by_name=True, mapping=mapping, quarantine_dir=str(tmp_path / "bad"))
+    found = read_ingested(spark, places[0], TABLE, mapping)
+    assert {(r["id"], str(r["enrolled"]), r["amount"]) for r in found.collect()} == {
+        ("1", "2024-01-05", -2.5), ("2", "None", None), ("3", "None", None), ("4", "None", 7.0), ("6", "2024-01-05", None)
+    }
+    assert [r["raw_record"] for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == ["5,1,p"]

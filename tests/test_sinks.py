@@ -8,10 +8,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.sinks.files import FORMATS, read_back, write_table
-from starloom.sinks.publish import append_with_new_columns, publish, register_table, row_counts
+from starloom.sinks.publish import append_with_new_columns, publish, register_table, releases, row_counts, show_release, shown_release
 
 SCHEMA = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("text", T.StringType()), T.StructField("n", T.LongType())]
@@ -139,3 +140,44 @@ def test_failed_rebuild_leaves_published_rows_readable(spark, tmp_path):
     for fmt in FORMATS:
         for table in ("kept", "other"):
             assert spark.table(f"rebuild_test.{table}_{fmt}").count() == 5
+
+
+def test_a_publish_that_stops_midway_leaves_the_release_before(spark, tmp_path):
+    old = spark.range(5).selectExpr("cast(id as string) AS a")
+    publish(spark, {"kept": old, "other": old}, str(tmp_path), database="midway", release="one")
+    failing = spark.range(9).selectExpr("if(id = 8, raise_error('made to fail'), cast(id as string)) AS a")
+    with pytest.raises(Exception, match="made to fail"):
+        publish(spark, {"kept": old.limit(1), "other": failing}, str(tmp_path), database="midway", release="two")
+    assert {shown_release(spark, "midway", f"kept_{fmt}") for fmt in FORMATS} == {"one"}
+    publish(spark, {"kept": old.limit(2), "other": old}, str(tmp_path), database="midway", release="three")
+    assert list(releases(spark, "midway")) == ["one", "three"]
+    for release, n in (("one", 5), ("three", 2)):
+        show_release(spark, "midway", release)
+        assert {spark.table(f"midway.kept_{fmt}").count() for fmt in FORMATS} == {n}
+    with pytest.raises(ValueError, match="no release"):
+        show_release(spark, "midway", "two")
+
+
+def test_published_partitions_are_exact_and_pruned(spark, tmp_path):
+    # Made-up labels: variants that must stay apart, and a hot value.
+    labels = ["", None, " ", "a", "A", " a", "a ", "007", "\\", "x/y=z"] + ["hot"] * 50
+    df = spark.createDataFrame([(str(i), lbl) for i, lbl in enumerate(labels)], "id string, label string").repartition(8)
+    published = publish(spark, {"t": df}, str(tmp_path), database="exactparts", partition_by={"t": ["label"]})
+    want = sorted(((str(i), lbl) for i, lbl in enumerate(labels)), key=repr)
+    for p in published:
+        assert sorted(map(tuple, spark.table(p.catalog_name).select("id", "label").collect()), key=repr) == want
+        assert len(glob.glob(f"{p.path}/label=hot/part-*")) == 1
+        chosen = spark.table(p.catalog_name).where("label = 'hot'")
+        assert {os.path.basename(os.path.dirname(f)) for f in chosen.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]} == {"label=hot"}
+
+
+def test_monthly_appends_keep_rows_and_bring_columns(spark, tmp_path):
+    """Made-up batches of which the second has a column more and a new month."""
+    first = spark.createDataFrame([("a", "", "2024-01")], "k string, v string, month string")
+    second = spark.createDataFrame([("b", None, "new", "2024-01"), ("c", "1", None, "2024-02")], "k string, v string, extra string, month string")
+    for fmt in FORMATS:
+        for batch in (first, second):
+            append_with_new_columns(spark, batch, "monthly", f"t_{fmt}", str(tmp_path / fmt), fmt, str(tmp_path / "db"), partition_by=("month",))
+        got = sorted(map(tuple, spark.table(f"monthly.t_{fmt}").select("k", "v", "extra", "month").collect()))
+        assert got == [("a", "", None, "2024-01"), ("b", None, "new", "2024-01"), ("c", "1", None, "2024-02")]
+        assert spark.sql(f"SHOW PARTITIONS monthly.t_{fmt}").count() == 2
