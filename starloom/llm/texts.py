@@ -230,6 +230,8 @@ def with_text_columns(
                 kept = [batch.column(k).slice(i, j - i) for k in range(len(names))]
                 found = [x if isinstance(x, pa.Array) else pa.array(x, type=kind) for x, kind in zip(measure(part), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([*kept, *found], names=schema.names)
+            # What Arrow keeps for later use would add to the JVM's memory.
+            pa.default_memory_pool().release_unused()
 
     # The text is sent once, also where it is among the columns to return.
     kept = [df[c] for c in names]
