@@ -23,6 +23,7 @@ from starloom.plans.hospital import DIMENSION_BY_NAME, DIMENSIONS, TABLE_COLUMNS
 from starloom.sinks.files import FORMATS
 from starloom.sinks.publish import Published, publish, row_counts
 from starloom.sources.csv import FILE_COLUMN, POSITION_COLUMN, ExtractLoad, read_extracts
+from starloom.sources.versions import load_newest_versions, read_newest_versions
 from starloom.streaming.ingest import ingest_tables
 
 CSV_ARRIVAL_ORDER = (FILE_COLUMN, POSITION_COLUMN)
@@ -206,3 +207,28 @@ def refresh_star(
     raw = ingest_tables(spark, landing_root, raw_root, checkpoint_root)
     star = star_builders(raw, CSV_ARRIVAL_ORDER)
     return publish(spark, star, output_root, formats=formats, database=database, partition_by=partition_by)
+
+
+def refresh_rewritten_star(
+    spark: SparkSession,
+    landing_root: str,
+    raw_root: str,
+    output_root: str,
+    database: str = "hospital",
+    formats: Sequence[str] = FORMATS,
+    partition_by: Mapping[str, Sequence[str]] | None = None,
+) -> list[Published]:
+    """Like :func:`refresh_star`, for extract files that may be sent again under the same name.
+
+    The rows of a new version take the place of all rows of the one before (see
+    :mod:`starloom.sources.versions`).
+    """
+
+    def load(table: str) -> DataFrame:
+        store, columns = f"{raw_root.rstrip('/')}/{table}", TABLE_COLUMNS[table]
+        load_newest_versions(spark, f"{landing_root.rstrip('/')}/{table}", columns, store)
+        return read_newest_versions(spark, columns, store)
+
+    with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
+        raw = dict(zip(TABLES, pool.map(load, TABLES)))
+    return publish(spark, star_builders(raw, CSV_ARRIVAL_ORDER), output_root, formats=formats, database=database, partition_by=partition_by)
