@@ -77,7 +77,10 @@ def repeated_ranges(texts: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
                 )
 
     found = staged(texts.select("text_key", "text").mapInArrow(pieces, _PIECES), "pieces")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Counted under another form of the anchor, so that the counts are shuffled again, small as they are.
+    # Spark splits a hot anchor's pieces over several tasks only if both sides come straight from a shuffle.
+    shared = found.groupBy(F.bitwise_not("anchor").alias("inverse")).agg(F.count("*").alias("n")).where("n > 1")
+    shared = shared.select(F.bitwise_not("inverse").alias("anchor"))
     found = staged(found.join(shared, "anchor", "left_semi"), "shared-pieces")
 
     place = F.struct("text_key", "start", "windows")
