@@ -1,47 +1,121 @@
 """The fact table kept current while all six inputs arrive as streams.
 
-The fact plan of :mod:`starloom.plans.fact` is applied to streaming
-DataFrames, giving chained stream-stream inner joins.  Each join keeps the
-rows of both sides in its state store, so a row arriving at any time meets
-every matching row that came before it, and the combination is emitted once,
-when its last row arrives.  Matching rows may come arbitrarily late, so no
-watermark bounds the state: it holds all input rows, and the RocksDB state
-store provider suits it at scale.  The Parquet file sink and the checkpoint
-make output exactly once across restarts.
+Each micro-batch first adds its rows to the stored inputs and then joins them
+with what is stored.  For every table in turn, its new rows meet all rows, new
+ones included, of the tables before it and the earlier rows of those after it.
+So a combination is found exactly once, in the batch that brings its last row,
+however late that row comes, and a batch costs what it adds.
+
+There is no join state to keep in executors: the stored inputs are plain Parquet,
+cut to the columns of the fact.  Inputs and output of a batch have a folder
+each, named by the batch.  A batch that runs again after a stop overwrites both,
+so no combination is emitted twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.plans.fact import build_fact
-from starloom.streaming.state import start_with_state_partitions
+from starloom.functions.columns import null_safe_equal
+from starloom.plans.fact import ROWS_PER_TASK, salted_fact, with_place
+from starloom.plans.hospital import FACT_COLUMNS, FACT_SOURCES, PATIENT_KEY, TRIAL_KEY
+from starloom.session import load_if_present
+
+BATCH_COLUMN = "batch_id"
+TABLE_COLUMN = "source_table"
+#: Patients of one batch that are sent to every task; more are joined by a shuffle.
+BROADCAST_PATIENTS = 500_000
+
+
+def _tagged(streams: Mapping[str, DataFrame]) -> DataFrame:
+    """All streams as one, each row with its table's name; columns of other tables are NULL."""
+    parts = [streams[t].select(F.lit(t).alias(TABLE_COLUMN), *columns) for t, columns in FACT_SOURCES.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _affected_patients(stored: DataFrame, batch_id: int, null_safe: bool) -> DataFrame:
+    """Patients with a new row of their own, or enrolled in a trial with a new row."""
+    new, registry = F.col(BATCH_COLUMN) == batch_id, F.col(TABLE_COLUMN) == "clinical_trials"
+    own = stored.where(new & ~registry).select(PATIENT_KEY)
+    trials = stored.where(new & registry).select(F.col(TRIAL_KEY).alias("__sl_trial"))
+    enrolled = stored.where(F.col(TABLE_COLUMN) == "trial_participants")
+    enrolled = enrolled.join(trials, null_safe_equal(F.col(TRIAL_KEY), F.col("__sl_trial"), null_safe), "left_semi")
+    return own.union(enrolled.select(PATIENT_KEY)).distinct().select(F.col(PATIENT_KEY).alias("__sl_patient"))
+
+
+def new_combinations(
+    stored: DataFrame, batch_id: int, null_safe: bool = True, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame | None:
+    """Fact rows that hold a row of this batch and none of a later one; None if there can be none.
+
+    ``stored`` has the rows of all tables, with their table's name and batch.
+    """
+    batch = F.col(BATCH_COLUMN)
+    # Tells which inputs are empty; this reads no column of the data.
+    has = {(r[0], r[1]) for r in stored.select(TABLE_COLUMN, batch == batch_id).distinct().collect()}
+    terms = []
+    for i, table in enumerate(FACT_SOURCES):
+        ages = {t: (False, True) if j < i else (True,) if j == i else (False,) for j, t in enumerate(FACT_SOURCES)}
+        if not all(any((t, new) in has for new in wanted) for t, wanted in ages.items()):
+            continue
+        wanted = {t: batch <= batch_id if len(a) == 2 else batch == batch_id if a[0] else batch < batch_id for t, a in ages.items()}
+        inputs = {t: stored.where((F.col(TABLE_COLUMN) == t) & rows) for t, rows in wanted.items()}
+        terms.append(salted_fact(inputs, rows_per_task, null_safe))
+    return reduce(DataFrame.union, terms) if terms else None
 
 
 def stream_fact(
     streams: Mapping[str, DataFrame],
     target_dir: str,
+    inputs_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     null_safe: bool = True,
-    state_partitions: int | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> StreamingQuery:
     """Start the streaming fact over the six input streams, writing Parquet to ``target_dir``.
 
-    ``state_partitions`` fixes the join state's partition count at the
-    query's first start (see :mod:`starloom.streaming.state`).
+    ``inputs_dir`` keeps the rows that have arrived.  It belongs to this query,
+    like its checkpoint.  Read the result with :func:`read_streamed_fact`.
     """
-    fact = build_fact(streams, null_safe=null_safe)
-    writer = (
-        fact.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", target_dir)
-    )
+    spark = next(iter(streams.values())).sparkSession
+    rows = _tagged(streams)
+    schema = with_place(rows).schema.add(BATCH_COLUMN, T.LongType())
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{BATCH_COLUMN}={batch_id}"
+        with_place(batch).write.mode("overwrite").partitionBy(TABLE_COLUMN).parquet(f"{inputs_dir}/{folder}")
+        stored = load_if_present(spark.read.schema(schema).format("parquet"), inputs_dir)
+        if stored is None:
+            return
+        stored = stored.where(F.col(BATCH_COLUMN) <= batch_id)
+        patients = _affected_patients(stored, batch_id, null_safe).persist(StorageLevel.DISK_ONLY)
+        few = F.broadcast(patients) if patients.count() <= BROADCAST_PATIENTS else patients
+        registry = F.col(TABLE_COLUMN) == "clinical_trials"
+        theirs = stored.where(~registry).join(few, null_safe_equal(F.col(PATIENT_KEY), F.col("__sl_patient"), null_safe), "left_semi")
+        # Each table is read in several joins; its rows are picked once.
+        needed = theirs.union(stored.where(registry)).persist(StorageLevel.DISK_ONLY)
+        found = new_combinations(needed, batch_id, null_safe, rows_per_task)
+        if found is not None:
+            found.write.mode("overwrite").parquet(f"{target_dir}/{folder}")
+        needed.unpersist()
+        patients.unpersist()
+
+    writer = rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    spark = next(iter(streams.values())).sparkSession
-    return start_with_state_partitions(writer, spark, state_partitions)
+    return writer.start()
+
+
+def read_streamed_fact(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The fact rows found so far; none if no combination is complete yet."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in FACT_COLUMNS])
+    found = load_if_present(spark.read.schema(schema).format("parquet"), target_dir)
+    return spark.createDataFrame([], schema) if found is None else found.select(*FACT_COLUMNS)

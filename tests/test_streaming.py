@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from edge import edge_tables
 from starloom.plans.fact import build_fact
 from starloom.plans.hospital import TABLE_COLUMNS
@@ -13,7 +14,7 @@ from starloom.streaming.dimensions import (
     stream_distinct,
     stream_keyed_dimension,
 )
-from starloom.streaming.fact import stream_fact
+from starloom.streaming.fact import read_streamed_fact, stream_fact
 from starloom.streaming.ingest import extract_stream, ingest_new_files, read_ingested
 
 COLS = TABLE_COLUMNS["medical_records"]
@@ -45,12 +46,7 @@ def test_ingest_loads_each_file_once(spark, tmp_path):
     extract(f"{landing}/m_20240108.csv", [record(3, "Flu")])
     ingest_new_files(spark, landing, "medical_records", target, ck)
     # A stop after writing a batch but before committing it, then a restart.
-    commits = os.path.join(ck, "commits")
-    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
-    os.remove(os.path.join(commits, last))
-    crc = os.path.join(commits, f".{last}.crc")
-    if os.path.exists(crc):
-        os.remove(crc)
+    _uncommit_last_batch(ck)
     ingest_new_files(spark, landing, "medical_records", target, ck)
     # Rewriting a loaded file under its name does not load it again.
     extract(f"{landing}/m_20240101.csv", [record(9, "changed")])
@@ -90,23 +86,43 @@ def test_streamed_dimensions_match_batch(spark, tmp_path):
     assert sorted(map(tuple, distinct), key=repr) == sorted({(r[1], r[4]) for r in all_rows}, key=repr)
 
 
-def test_streamed_fact_equals_batch_fact(spark, tmp_path):
-    tables = edge_tables(spark, files_per_table=2)
-    expected = sorted(map(tuple, build_fact(tables).collect()), key=repr)
-    landing = tmp_path / "landing"
-    # Land each table's two files in two rounds; a fact row may need rows from both.
-    for round_no in (1, 2):
-        for table, df in tables.items():
-            part = df.filter(df.src_file.endswith(f"0{round_no}.csv"))
+def _uncommit_last_batch(checkpoint):
+    """Leave the checkpoint as a stop between writing a batch and committing it would."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+@pytest.mark.parametrize(("null_safe", "rows_per_task"), [(True, 20_000_000), (False, 2)])
+def test_streamed_fact_equals_batch_fact(spark, tmp_path, null_safe, rows_per_task):
+    tables = edge_tables(spark, files_per_table=3)
+    expected = sorted(map(tuple, build_fact(tables, null_safe).collect()), key=repr)
+    # Which of a table's three files land in each round: trials and patients come late, some rounds bring few tables.
+    rounds = [
+        {"medical_records": [1, 2], "lab_results": [1, 2, 3], "trial_participants": [1, 2]},
+        {"clinical_trials": [1], "patients": [1, 3], "imaging_results": [1, 2]},
+        {"clinical_trials": [2, 3]},
+        {"medical_records": [3], "patients": [2], "imaging_results": [3], "trial_participants": [3]},
+    ]
+    landing, target, checkpoint = tmp_path / "landing", str(tmp_path / "fact"), str(tmp_path / "ck")
+    for t in tables:
+        os.makedirs(landing / t)
+    assert read_streamed_fact(spark, target).count() == 0
+    for arrived in rounds:
+        for table, files in arrived.items():
+            names = [f"{table}_2024010{i}.csv" for i in files]
+            part = tables[table].where(tables[table].src_file.isin(names))
             part.drop("src_row").write.mode("append").parquet(str(landing / table))
-        streams = {
-            t: spark.readStream.schema(tables[t].drop("src_row").schema).parquet(str(landing / t))
-            for t in tables
-        }
-        stream_fact(streams, str(tmp_path / "fact"), str(tmp_path / "ck")).awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "fact")).collect()), key=repr)
+        for again in (False, True):
+            if again:
+                _uncommit_last_batch(checkpoint)
+            streams = {t: spark.readStream.schema(tables[t].drop("src_row").schema).parquet(str(landing / t)) for t in tables}
+            stream_fact(streams, target, str(tmp_path / "inputs"), checkpoint, null_safe=null_safe, rows_per_task=rows_per_task).awaitTermination()
+    got = sorted(map(tuple, read_streamed_fact(spark, target).collect()), key=repr)
     assert got == expected
-    assert len(got) == 27
+    assert len(got) == (27 if null_safe else 26)
 
 
 def test_ingest_by_header_name(spark, tmp_path):
