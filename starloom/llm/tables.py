@@ -96,9 +96,10 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and verdict of the quality rules for each document."""
+    """Counts and verdict of the quality rules for each document, and a digest of what is left of its text."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return quality.quality_verdicts(docs, "text", keep=["doc_id"])
+    found = quality.quality_verdicts(docs, "text", keep=["doc_id"])
+    return found.withColumn("cleaned_sha256", F.sha2("cleaned_text", 256)).drop("cleaned_text")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
