@@ -1,12 +1,13 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
 A text is a set of five-word shingles.  In each signature register the smallest
-arrival of a Poisson process wins, whose rate is the shingle's weight.  Here all
-shingles weigh the same, however often a text repeats them, so two texts agree
-in a register with the probability of their Jaccard similarity.  Texts that
-agree in all registers of a band meet in a bucket.  There the same similarity is
-computed in full, and texts at or above the threshold are linked; a class is a
-connected component.
+arrival of a Poisson process wins, whose rate is the shingle's weight.  Long words
+weigh more than the short ones of stock phrases.  A shingle has one weight in all
+texts, however often they repeat it, so two texts agree in a register with the
+probability of their weighted Jaccard similarity.  Texts that agree in all
+registers of a band meet in a bucket.  There the share of shingles that they have
+in common is counted in full, and texts at or above the threshold are linked; a
+class is a connected component.
 
 A bucket of any size is worked on in blocks, so a large group of copies neither
 gathers in one task nor is written out as pairs.
@@ -27,7 +28,10 @@ from starloom.llm.texts import TextSlice, mix, text_slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: 24 bands of 5 registers: a pair at 0.8 shares no band once in 14,000 times.
+#: Weight of a shingle whose words have 8 bytes or more on average; those of 3 or fewer weigh 1.
+HEAVIEST = 1.25
+#: 24 bands of 5 registers: a pair at 0.8 shares no band once in 14,000 times, and
+#: once in 1,200 where all that differs is of the heaviest and all else of the lightest.
 BANDS, BAND_SIZE = 24, 5
 #: Texts of a bucket that one block holds.
 BLOCK = 512
@@ -38,25 +42,27 @@ GROUP_ROWS = 2000
 
 
 def shingles(part: TextSlice, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each document: document, hash and count, sorted.
+    """Distinct shingles of each document: document, hash and weight, sorted.
 
     A document of fewer than ``k`` words, but at least one, is one shingle.
     """
     at, found = part.windows(k)
-    doc = part.doc[at]
+    length = np.full(len(at), k)
     sizes = np.diff(part.first)
     short = np.flatnonzero((sizes > 0) & (sizes < k))
-    for length in np.unique(sizes[short]):
-        some = short[sizes[short] == length]
-        starts, whole = part.windows(int(length))
-        pick = np.searchsorted(starts, part.first[some])
-        doc, found = np.concatenate([doc, some]), np.concatenate([found, whole[pick]])
+    for n in np.unique(sizes[short]):
+        starts, whole = part.windows(int(n))
+        pick = np.searchsorted(starts, part.first[short[sizes[short] == n]])
+        at, found = np.concatenate([at, starts[pick]]), np.concatenate([found, whole[pick]])
+        length = np.concatenate([length, np.full(len(pick), n)])
+    letters = np.concatenate([[0], np.cumsum(part.ends - part.starts)])
+    weight = 1 + (HEAVIEST - 1) * np.clip(((letters[at + length] - letters[at]) / length - 3) / 5, 0, 1)
+    doc = part.doc[at]
     order = np.lexsort((found, doc))
     doc, found = doc[order], found[order]
     new = np.ones(len(doc), dtype=bool)
     new[1:] = (doc[1:] != doc[:-1]) | (found[1:] != found[:-1])
-    at = np.flatnonzero(new)
-    return doc[at], found[at], np.diff(np.append(at, len(doc)))
+    return doc[new], found[new], weight[order][new]
 
 
 def signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, n_docs: int, m: int) -> np.ndarray:
@@ -93,8 +99,8 @@ def signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, n_docs:
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, j, part in text_slices(batch.column(1)):
-            doc, element, _ = shingles(part)
-            found = signatures(doc, element, np.ones(len(element)), j - i, BANDS * BAND_SIZE)
+            doc, element, weight = shingles(part)
+            found = signatures(doc, element, weight, j - i, BANDS * BAND_SIZE)
             keys = np.zeros((j - i, BANDS), dtype=np.uint64)
             for r in range(BAND_SIZE):
                 keys = mix(keys + found[:, r * BANDS : (r + 1) * BANDS])

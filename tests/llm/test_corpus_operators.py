@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.llm import exact_duplicates as exact
 from starloom.llm import fuse_filter, language, licenses, mixing, near_duplicates, packing, quality, repeats, toxicity, web_archive
 from starloom.llm.components import connected_components
+from starloom.llm.texts import TextSlice
 
 SPACE = r"[^\x20\x09-\x0D]+"
 DOCS = "doc_id long, text string, n_words string"
@@ -124,6 +125,20 @@ def test_probminhash_estimates_weighted_similarity():
     assert abs((found[0] == found[1]).mean() - 0.5) < 0.04
 
 
+def test_shingles_weigh_the_same_in_every_text(spark):
+    # Made-up words: long ones weigh more, whatever stands around them and between them.
+    long, short = "consideration of international environmental agreements", "it is as it was"
+    texts = [f"{short} {long}", f"{long}\n {short} {long}", long.replace(" ", "   "), "a b"]
+    data = "".join(texts).encode()
+    part = TextSlice(np.frombuffer(data, dtype=np.uint8), np.cumsum([0, *(len(t) for t in texts)]))
+    weights = collections.defaultdict(set)
+    for doc, element, weight in zip(*near_duplicates.shingles(part)):
+        weights[int(element)].add(float(weight))
+    assert all(len(w) == 1 for w in weights.values())
+    every = sorted(w for x in weights.values() for w in x)
+    assert every[0] == 1 and every[-1] == near_duplicates.HEAVIEST
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -165,6 +180,24 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert {r.doc_id: r.kept for r in found if (r.doc_id or 0) >= 900} == {900: True, 901: False, 902: False, 903: False}
 
 
+def test_failed_lines_are_removed(spark):
+    # Made-up pages: each failed line stands between two that stay.
+    first, last = "The quick brown fox jumps over the lazy dog, and then it rests under a tree.", "It slept there until the late evening and went home « in good time »"
+    bad = ["Home | News | Sport | About | Contact", "Read on to learn what the fox did next...", "Mehr dazu […]", "Please accept cookies to go on", "###### $$$$ a", "Home\n\nNews\nSport today\nAbout us", first]
+    fine = ["Home\nNews\nSport", "One two three four\n" * 2 + "five", "東京。\n大阪。\n京都。\n奈良。", "", "..", "Bonjour !\nSalut !\nOui.\nNon."]
+    texts = [f"{first}\n{b}\n{last}" for b in bad + fine] + [None, "", "...", "a\n", f"{first}\r\nx …"]
+    want = [f"{first}\n{last}"] * len(bad) + texts[len(bad) : -5] + ["", "", "", "a\n", f"{first}\r\n"]
+    # An empty line between the entries of a list is nobody's fault and stays; so does the first of two equal lines.
+    want[5] = f"{first}\n\n{last}"
+    want[len(bad) + 1] = f"{first}\nOne two three four\nfive\n{last}"
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(2)
+    found = {r.doc_id: r for r in quality.quality_verdicts(df, "text").collect()}
+    assert [found[i].cleaned_text for i in range(len(texts))] == want
+    # The last one says most of its words twice.
+    assert [found[i].kept for i in range(len(bad))] == [True] * (len(bad) - 1) + [False]
+    assert "cleaned_text" not in quality.quality_verdicts(df, "text", cleaned=False).columns
+
+
 def test_license_phrases_and_expressions(spark):
     rows = [(1, "Under the MIT-License; see the Apache\n\nLicense.", ""), (2, "SPDX-License-Identifier: (MIT OR GPL-2.0-only) AND Apache-2.0\nx", ""), (3, None, ""), (4, "mit licenses émit license", ""), (5, "mit license mit license", "")]
     found = {r.doc_id: r for r in licenses.license_notices(spark.createDataFrame(rows, DOCS), "text").collect()}
