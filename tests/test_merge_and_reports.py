@@ -49,6 +49,17 @@ def test_a_merge_that_stopped_half_way_is_completed_by_the_next(spark, tmp_path)
     assert set(found) == LATEST and len(found) == 5
 
 
+def test_a_merge_writes_only_the_rows_that_it_brings(spark, tmp_path):
+    path = str(tmp_path / "t")
+    many = spark.range(2000).select(F.col("id").cast("string"), F.lit("1").alias("value"), F.lit("f1").alias("file"), F.col("id").alias("row"))
+    assert merge_latest(many, path, "id", ["file", "row"], buckets=3) == 2000
+    later = many.where("row % 100 = 0").withColumn("file", F.lit("f2"))
+    assert merge_latest(later, path, "id", ["file", "row"]) == 20
+    assert merge_latest(many, path, "id", ["file", "row"]) == 0
+    assert spark.read.parquet(path).count() == 2020
+    assert read_merged(spark, path, many.schema).groupBy("file").count().orderBy("file").collect() == [("f1", 1980), ("f2", 20)]
+
+
 def test_nothing_merged_yet(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     assert merge_latest(empty, str(tmp_path / "t"), "id", ["file", "row"]) == 0
