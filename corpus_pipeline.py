@@ -109,8 +109,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut all documents into pieces of training sequences of 4096 tokens."""
-    tokens = packing.tokenize(docs, "doc_id", "text", packing.default_tokenizer())
-    return packing.pack(tokens)
+    return packing.pack_texts(docs, "doc_id", "text", packing.default_tokenizer())
 
 
 STAGES = [

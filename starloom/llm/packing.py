@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from starloom.llm.staging import running_total
+from starloom.llm.staging import Batches, running_total
 
 SEQUENCE_TOKENS = 4096
 #: The id that closes every document.
@@ -99,12 +100,8 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def tokenize(docs: DataFrame, doc_id: str, text: str, tokenizer: str) -> DataFrame:
-    """``(doc_id, ids, doc_tokens)``: each document's ids, closed by ``END_ID``; null text is empty.
-
-    ``ids`` holds little-endian unsigned 32-bit numbers.  ``tokenizer`` is the
-    path of a tokenizer file that every executor can open.
-    """
+def _tokens(kind: T.DataType, tokenizer: str) -> tuple[Batches, T.StructType]:
+    """The step from batches of ids (of type ``kind``) and texts to tokens, and the schema of these."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.array([END_ID], dtype="<u4").tobytes()
@@ -115,8 +112,22 @@ def tokenize(docs: DataFrame, doc_id: str, text: str, tokenizer: str) -> DataFra
                 sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(sizes)], names=["doc_id", "ids", "doc_tokens"])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(run, f"doc_id {kind}, ids binary, doc_tokens long")
+    return run, T.StructType().add("doc_id", kind).add("ids", T.BinaryType()).add("doc_tokens", T.LongType())
+
+
+def tokenize(docs: DataFrame, doc_id: str, text: str, tokenizer: str) -> DataFrame:
+    """``(doc_id, ids, doc_tokens)``: each document's ids, closed by ``END_ID``; null text is empty.
+
+    ``ids`` holds little-endian unsigned 32-bit numbers.  ``tokenizer`` is the
+    path of a tokenizer file that every executor can open.
+    """
+    return docs.select(doc_id, text).mapInArrow(*_tokens(docs.schema[doc_id].dataType, tokenizer))
+
+
+def pack_texts(docs: DataFrame, doc_id: str, text: str, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+    """What :func:`pack` gives for the tokens of ``docs``, with one Python worker for each task instead of two."""
+    made_by = _tokens(docs.schema[doc_id].dataType, tokenizer)
+    return _cut(running_total(docs.select(doc_id, text), "doc_tokens", "place", "tokens", made_by), length)
 
 
 def pack(tokens: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -128,7 +139,12 @@ def pack(tokens: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     sequence is full but the last; that one is padded to ``length`` as well,
     unless its ids are a power of two in number.  An empty table gives no rows.
     """
-    kind = tokens.schema["doc_id"].dataType.simpleString()
+    return _cut(running_total(tokens, "doc_tokens", "place", "tokens"), length)
+
+
+def _cut(line: DataFrame, length: int) -> DataFrame:
+    """The pieces of a line of documents, each with its ``place`` there."""
+    kind = line.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
@@ -149,7 +165,6 @@ def pack(tokens: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
                 numbers = [start, end - begin, sizes[row], sequence, begin - sequence * length]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *map(pa.array, numbers), pa.array(ids, pa.binary())], names=names)
 
-    line = running_total(tokens, "doc_tokens", "place", "tokens")
     total = line.agg(F.coalesce(F.sum("doc_tokens"), F.lit(0))).first()[0]
     pieces = line.mapInArrow(cut, f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
     rest = total % length

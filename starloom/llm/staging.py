@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 from starloom.session import new_work_dir
 
 
+#: A step over the record batches of a partition.
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
@@ -25,19 +29,25 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def running_total(df: DataFrame, value: str, before: str, purpose: str) -> DataFrame:
+def running_total(
+    df: DataFrame, value: str, before: str, purpose: str, made_by: tuple[Batches, T.StructType] | None = None
+) -> DataFrame:
     """Add ``before``: the sum of ``value`` over all rows that lie ahead.
 
     Rows count in the order in which they lie: partition by partition.  The
     first pass writes each partition with its own running sums; the totals of
     the partitions, one row for each, then shift them.
+
+    ``made_by`` may give a step that makes the rows out of ``df``, and their schema.
+    It runs in the same Python worker as the sums, so a task needs the memory of one.
     """
-    schema = T.StructType([*df.schema.fields, T.StructField("__part", T.IntegerType()), T.StructField("__local", T.LongType())])
-    at = df.columns.index(value)
+    step, made = made_by or (iter, df.schema)
+    schema = T.StructType([*made.fields, T.StructField("__part", T.IntegerType()), T.StructField("__local", T.LongType())])
+    at = made.fieldNames().index(value)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, total = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in step(batches):
             sizes = batch.column(at).to_numpy(zero_copy_only=False).astype(np.int64)
             sums = total + np.cumsum(sizes)
             total = int(sums[-1]) if len(sums) else total
@@ -50,5 +60,5 @@ def running_total(df: DataFrame, value: str, before: str, purpose: str) -> DataF
     shift = totals.select("__part", F.coalesce(F.sum("__sum").over(ahead), F.lit(0)).alias("__shift"))
     # One row for each partition, however many rows these hold.
     return rows.join(F.broadcast(shift), "__part").select(
-        *df.columns, (F.col("__local") + F.col("__shift")).cast("long").alias(before)
+        *made.fieldNames(), (F.col("__local") + F.col("__shift")).cast("long").alias(before)
     )

@@ -30,8 +30,7 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document in training sequences of at most 4096 tokens."""
-    tokens = packing.tokenize(read_table(spark, root, "documents"), "doc_id", "text", packing.default_tokenizer())
-    pieces = packing.pack(tokens)
+    pieces = packing.pack_texts(read_table(spark, root, "documents"), "doc_id", "text", packing.default_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "padded_length")
 
 

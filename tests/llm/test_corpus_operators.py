@@ -253,6 +253,7 @@ def test_packing_returns_every_token_once(docs):
     for i, text, _ in made_up_texts():
         want[i, np.array(full.encode(text or "", add_special_tokens=False).ids + [packing.END_ID], "<u4").tobytes()] += 1
     pieces = packing.pack(packing.tokenize(docs, "doc_id", "text", path), 256)
+    assert sorted(packing.pack_texts(docs, "doc_id", "text", path, 256).collect(), key=repr) == sorted(pieces.collect(), key=repr)
     rows = sorted(pieces.collect(), key=lambda r: (r.sequence_id, r.offset))
     found, body, place = collections.Counter(), b"", 0
     for r in rows:
