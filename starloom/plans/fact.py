@@ -77,7 +77,7 @@ def _placed(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_place(table).select(*columns, _PLACE)
 
 
-def _with_trials(enrolments: DataFrame, registry: DataFrame, null_safe: bool) -> DataFrame:
+def with_trials(enrolments: DataFrame, registry: DataFrame, null_safe: bool) -> DataFrame:
     """Enrolments with their registered trials; the pair's place is that of both rows."""
     joined = inner_join(enrolments, registry, TRIAL_KEY, null_safe=null_safe)
     both = [f"{_PLACE}_x", f"{_PLACE}_y"]
@@ -107,7 +107,7 @@ def join_chain(
         both = suffix_clashes(parts["imaging_results"], parts["lab_results"], PATIENT_KEY)
         parts["imaging_results"], parts["lab_results"] = (p.withColumnsRenamed(places) for p in both)
     if steps == len(CHAIN_STEPS):
-        parts["trial_participants"] = _with_trials(parts["trial_participants"], inputs["clinical_trials"], null_safe)
+        parts["trial_participants"] = with_trials(parts["trial_participants"], inputs["clinical_trials"], null_safe)
     return split_join(list(parts.values()), null_safe=null_safe, rows_per_task=rows_per_task)
 
 
@@ -126,7 +126,7 @@ def fact_parts(
 def _placed_parts(tables: Mapping[str, DataFrame], null_safe: bool) -> dict[str, DataFrame]:
     cut = {t: _placed(tables[t], cols) for t, cols in FACT_SOURCES.items()}
     parts = {t: cut[t] for t in PATIENT_CHAIN[:-1]}
-    parts["trial_participants"] = _with_trials(cut["trial_participants"], cut["clinical_trials"], null_safe).drop(TRIAL_KEY)
+    parts["trial_participants"] = with_trials(cut["trial_participants"], cut["clinical_trials"], null_safe).drop(TRIAL_KEY)
     return parts
 
 

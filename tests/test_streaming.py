@@ -6,9 +6,10 @@ import os
 
 import pytest
 from edge import edge_tables
-from starloom.plans.fact import build_fact
+from starloom.plans.fact import build_fact, split_join
 from starloom.plans.hospital import TABLE_COLUMNS
 from starloom.sources.csv import FILE_COLUMN, POSITION_COLUMN
+from starloom.streaming import fact as streamed
 from starloom.streaming.dimensions import (
     read_keyed_dimension,
     stream_distinct,
@@ -125,6 +126,20 @@ def test_streamed_fact_equals_batch_fact(spark, tmp_path, null_safe, rows_per_ta
     assert len(got) == (27 if null_safe else 26)
 
 
+def test_a_batch_of_the_fact_is_one_join(spark, tmp_path, monkeypatch):
+    tables = edge_tables(spark, files_per_table=2)
+    joins = []
+    monkeypatch.setattr(streamed, "split_join", lambda parts, *args: joins.append(len(parts)) or split_join(parts, *args))
+    for i in (1, 2):
+        for t, df in tables.items():
+            df.where(df.src_file == f"{t}_2024010{i}.csv").drop("src_row").write.mode("append").parquet(str(tmp_path / "landing" / t))
+        streams = {t: spark.readStream.schema(df.drop("src_row").schema).parquet(str(tmp_path / "landing" / t)) for t, df in tables.items()}
+        stream_fact(streams, str(tmp_path / "fact"), str(tmp_path / "inputs"), str(tmp_path / "ck")).awaitTermination()
+    # The second batch has new and earlier rows of every table.
+    assert joins == [5, 5]
+    assert read_streamed_fact(spark, str(tmp_path / "fact")).count() == build_fact(tables).count()
+
+
 def test_ingest_by_header_name(spark, tmp_path):
     landing, target, ck = (str(tmp_path / x) for x in ("landing", "raw", "ck"))
     os.makedirs(landing)
