@@ -29,6 +29,33 @@ def test_erased_rows_are_gone_from_every_format(spark, tmp_path):
     assert len(releases(spark, "erasure")) == 1
 
 
+def test_own_files_of_erased_rows_are_deleted(spark, tmp_path):
+    people = spark.createDataFrame([("P1", "a"), ("P2", "b"), ("P2", "c")], "id string, note string")
+    tables = {"people": people, "ids": people.select("id").distinct()}
+    publish(spark, tables, str(tmp_path / "named"), database="own_erasure", release="r1")
+    publish(spark, tables, str(tmp_path / "old"), database="own_erasure")
+    # The keys come from a table that is itself replaced.
+    gone = spark.table("own_erasure.ids_parquet").where("id = 'P1'")
+    done = erase_rows(spark, "own_erasure", ["people", "ids"], "id", gone, str(tmp_path / "new"), delete_own=True)
+    assert {r["table_name"]: (r["n_erased"], r["n_left"]) for r in done.counts.collect()} == {"people": (1, 2), "ids": (1, 1)}
+    assert not [f for _, _, files in os.walk(tmp_path / "old") for f in files if "part-" in f]
+    assert len({p.release for p in done.published}) == 1 and len(done.published) == 6
+    for p in done.published:
+        assert spark.table(p.catalog_name).inputFiles()[0].removeprefix("file://").startswith(p.path)
+    # A release with a name from outside may have had its folder before, and stays.
+    assert len(done.left_behind) == 6 and all(str(tmp_path / "named") in folder for folder in done.left_behind)
+    assert all(os.listdir(folder.removeprefix("file:")) for folder in done.left_behind)
+
+
+def test_no_file_of_the_erasure_holds_an_erased_patient(spark, tables_dir, tmp_path):
+    jobs.erase_patients(spark, tables_dir, str(tmp_path / "out-files"))
+    kept = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*.json").json(str(tmp_path / "out-files"))
+    withdrawn = spark.read.parquet(f"{tables_dir}/trial_participants.parquet").where("lower(trim(participant_status)) = 'withdrawn'")
+    ids = withdrawn.select(F.lower(F.trim("patient_id")).alias("id")).distinct()
+    assert ids.count() and kept.count()
+    assert kept.join(ids, F.lower(F.trim("patient_id")) == F.col("id"), "left_semi").count() == 0
+
+
 @pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
 def test_erase_patients_equals_sql(spark, request, folder):
     root = request.getfixturevalue(folder)
